@@ -55,3 +55,27 @@ def local_dir(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Operators that run pandas code inside tasks call this. The package is
+    zipped on the driver and distributed with `addPyFile`, the same route
+    `--py-files` takes; an installed copy on the executors works as well.
+    """
+    import shutil
+    import ledgerlens
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(ledgerlens.__file__))
+    out_dir = tempfile.mkdtemp(prefix="ledgerlens-py-")
+    archive = shutil.make_archive(os.path.join(out_dir, "ledgerlens"), "zip", os.path.dirname(pkg_dir), "ledgerlens")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
