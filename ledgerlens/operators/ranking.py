@@ -100,7 +100,7 @@ def hash_rank_split(
     h = F.xxhash64(F.lit(seed), F.col(key))
     shift = 64 - bits
     # Map the signed hash onto an order-preserving unsigned bucket.
-    bucket = F.shiftrightunsigned(h ^ F.lit(-(2**63)), shift)
+    bucket = F.shiftrightunsigned(h.bitwiseXOR(F.lit(-(2**63))), shift)
     x = df.withColumn("_h", h).withColumn("_b", bucket)
     part = list(strata)
     counts = x.groupBy(*part, "_b").agg(F.count(F.lit(1)).alias("_bn"))
