@@ -262,3 +262,39 @@ SELECT sz.method, CASE WHEN n_segments >= 2 THEN sil END AS silhouette,
   CASE WHEN sz.method = 'kmeans' THEN 1.0 ELSE ari.ari END AS ari, n_segments
 FROM sz LEFT JOIN sc USING (method) LEFT JOIN ari USING (method)
 """
+
+
+def metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every track's scores as one long (track, model, metric, value) table, written as JSON and reloaded.
+
+    Churn and lifetime-value scores come from the stored holdout tables,
+    segmentation scores from the stored assignments, and forecasting scores
+    from a backtest of the ledger's monthly series.
+    """
+    from ledgerlens.plans.forecasts import forecast_errors
+    from ledgerlens.session import work_path
+
+    churn = ev.classification_metrics(_t(spark, data_dir, "churn_scores")).join(
+        ev.roc_auc(_t(spark, data_dir, "churn_scores")).select("model", "auc"), "model"
+    )
+    churn_long = churn.unpivot(["model"], ["recall", "precision", "f1", "auc"], "metric", "value").select(
+        F.lit("churn").alias("track"), "model", "metric", "value"
+    )
+    cltv = ev.regression_metrics(_t(spark, data_dir, "cltv_scores"))
+    cltv_long = cltv.select("model", "r2", "mae", "rmse").unpivot(["model"], ["r2", "mae", "rmse"], "metric", "value").select(
+        F.lit("cltv").alias("track"), "model", "metric", "value"
+    )
+    seg = ce.compare_clusterings(_t(spark, data_dir, "segment_assignments"))
+    seg_long = seg.select(
+        F.col("method").alias("model"), "silhouette", "ari", F.col("n_segments").cast("double").alias("n_segments")
+    ).unpivot(["model"], ["silhouette", "ari", "n_segments"], "metric", "value").select(
+        F.lit("segmentation").alias("track"), "model", "metric", "value"
+    )
+    fc = forecast_errors(spark, data_dir).where(F.col("series") == "ALL")
+    fc_long = fc.select("method", "rmse", "mape", F.col("winner").cast("double").alias("winner")).unpivot(
+        ["method"], ["rmse", "mape", "winner"], "metric", "value"
+    ).select(F.lit("forecasting").alias("track"), F.col("method").alias("model"), "metric", "value")
+    long = churn_long.unionByName(cltv_long).unionByName(seg_long).unionByName(fc_long)
+    out = work_path(spark, "metrics")
+    long.write.mode("overwrite").json(out)
+    return spark.read.schema("track string, model string, metric string, value double").json(out)

@@ -195,8 +195,11 @@ def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     seg.segmentation_pipeline(emb, model).write().overwrite().save(out + "_model")
     write_table(scores, out + "_silhouette")
     log.info("segmentation: chose k=%s", k)
-    labelled = PipelineModel.load(out + "_model").transform(cust)
-    write_table(labelled.select(*cust.columns, F.col("prediction").cast("int").alias("segment")), out)
+    # The pipeline rewrites the feature columns in place; keep the raw values beside them.
+    keep = {f"_raw_{c}": F.col(c) for c in SEG.features}
+    labelled = PipelineModel.load(out + "_model").transform(cust.withColumns(keep))
+    restored = [F.col(f"_raw_{c}").alias(c) if c in SEG.features else F.col(c) for c in cust.columns]
+    write_table(labelled.select(*restored, F.col("prediction").cast("int").alias("segment")), out)
     return read_table(spark, out)
 
 
