@@ -9,21 +9,32 @@ from pyspark.sql import functions as F
 _NUMBER_TEXT = r"^([0-9]+)(\.[0-9]*)?$"
 
 
+def ordinal_number(c: Column | str) -> Column:
+    """The integer part of YYYYDDD text, or NULL when the text is not a plain number."""
+    col = F.col(c) if isinstance(c, str) else c
+    digits = F.regexp_extract(F.trim(col.cast("string")), _NUMBER_TEXT, 1)
+    return F.when(digits != "", digits).try_cast("bigint")
+
+
+def date_from_ordinal(n: Column | str) -> Column:
+    """Date of an ordinal number: seven digits, day of year 1 to 366, else NULL."""
+    n = F.col(n) if isinstance(n, str) else n
+    year = (n / 1000).cast("int")
+    day = (n % 1000).cast("int")
+    valid = n.between(1000000, 9999999) & day.between(1, 366)
+    return F.when(valid, F.date_add(F.make_date(year, F.lit(1), F.lit(1)), day - 1))
+
+
 def ordinal_date(c: Column | str) -> Column:
     """Parse YYYYDDD text into a date.
 
     The text is trimmed and read as a number; any fraction is dropped. The
     integer part must have exactly seven digits and a day of year from 1 to
     366, otherwise the result is NULL. Day 366 of a common year rolls over to
-    January 1 of the next year, as plain date arithmetic does.
+    January 1 of the next year, as plain date arithmetic does. For whole
+    columns prefer `parse_ordinal_dates`, which parses each value once.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    digits = F.regexp_extract(F.trim(col.cast("string")), _NUMBER_TEXT, 1)
-    n = F.when(digits != "", digits).try_cast("bigint")
-    year = F.floor(n / 1000).cast("int")
-    day = (n % 1000).cast("int")
-    valid = n.between(1000000, 9999999) & day.between(1, 366)
-    return F.when(valid, F.date_add(F.make_date(year, F.lit(1), F.lit(1)), day - 1))
+    return date_from_ordinal(ordinal_number(c))
 
 
 def iso_date_text(c: Column | str) -> Column:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.config import CleaningConfig
-from ledgerlens.functions import iso_date_text, null_tokens, ordinal_date, standardize_text
+from ledgerlens.functions import iso_date_text, null_tokens, standardize_text
+from ledgerlens.functions.dates import date_from_ordinal, ordinal_number
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:
@@ -23,7 +24,12 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 def parse_ordinal_dates(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Replace each listed YYYYDDD column that exists by a parsed date."""
     present = [c for c in cols if c in df.columns]
-    return df.withColumns({c: ordinal_date(c) for c in present}) if present else df
+    if not present:
+        return df
+    # Parse each value once into its own column; the optimizer keeps that
+    # projection because the number is referenced several times below.
+    nums = df.withColumns({f"__{c}_n": ordinal_number(c) for c in present})
+    return nums.withColumns({c: date_from_ordinal(f"__{c}_n") for c in present}).drop(*[f"__{c}_n" for c in present])
 
 
 def null_missing_tokens(df: DataFrame, tokens: Sequence[str], exclude: Sequence[str] = ()) -> DataFrame:

@@ -108,7 +108,8 @@ def hash_rank_split(
     offsets = counts.withColumn("_before", F.sum("_bn").over(wb.rowsBetween(Window.unboundedPreceding, -1))).fillna(
         0, subset=["_before"]
     )
-    x = x.join(offsets, on=[*part, "_b"], how="inner")
+    # At most 2**bits rows per stratum: a proven bound, so the offsets are broadcast.
+    x = x.join(F.broadcast(offsets), on=[*part, "_b"], how="inner")
     inner = Window.partitionBy(*part, "_b").orderBy("_h", key)
     full = F.col("_before") + F.col("_bn") <= F.col(n_test_col)
     none = F.col("_before") >= F.col(n_test_col)

@@ -45,8 +45,20 @@ def clean_card_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     is written beside the table and logged.
     """
     out = work_path(spark, "cleaned_ledger")
-    write_table(cleaned_ledger(spark, data_dir), out)
-    audit = cleaning_audit(spark, data_dir).first().asDict()
+    raw = raw_ledger(spark, data_dir)
+    write_table(clean_ledger(raw), out)
+    # The audit follows from counts: one scan of the raw ledger for rows in and
+    # age drops, the written table for rows out; duplicates are the rest.
+    counts = raw.agg(
+        F.count(F.lit(1)).alias("rows_in"), F.count_if(~F.coalesce(F.col("age") <= 120, F.lit(False))).alias("dropped_age")
+    ).first()
+    rows_out = read_table(spark, out).count()
+    audit = {
+        "rows_in": int(counts["rows_in"]),
+        "dropped_age": int(counts["dropped_age"]),
+        "dropped_duplicates": int(counts["rows_in"] - counts["dropped_age"] - rows_out),
+        "rows_out": int(rows_out),
+    }
     spark.createDataFrame([audit]).coalesce(1).write.mode("overwrite").json(out + "_audit")
     log.info("cleaning audit: %s", json.dumps(audit))
     return read_table(spark, out)

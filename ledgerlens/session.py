@@ -9,11 +9,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ledgerlens") -> SparkSession:
-    """A local session with adaptive execution on and the web UI off."""
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "ledgerlens", driver_memory: str = "16g"
+) -> SparkSession:
+    """A local session with adaptive execution on and the web UI off.
+
+    In local mode every executor thread lives in the driver JVM, so the
+    driver heap is the memory that forest training and shuffles use.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
