@@ -171,23 +171,34 @@ def box_stats(df: DataFrame, col: str) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation for every ordered pair on pairwise-complete rows, in long form.
 
-    One aggregate computes the co-moments of each unordered pair; the matrix
-    is symmetric by construction. A zero-variance side gives NULL.
+    Each row emits one (pair, x, y) element per unordered pair; a grouped
+    aggregate of co-moments per pair (partial on the map side) keeps the
+    shuffle at one row per pair and task. The matrix is symmetric by
+    construction; a zero-variance side gives NULL.
     """
     cols = list(cols)
-    x = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        sxy = F.regr_sxy(F.col(b), F.col(a))
-        sxx = F.regr_sxx(F.col(b), F.col(a))
-        syy = F.regr_syy(F.col(b), F.col(a))
-        r = F.try_divide(sxy, F.sqrt(sxx * syy))
-        aggs.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), r.alias("r"), F.regr_count(F.col(b), F.col(a)).alias("n")).alias(f"p{i}"))
-    wide = x.agg(*aggs)
-    long = wide.select(F.explode(F.array(*[F.col(f"p{i}") for i in range(len(pairs))])).alias("s")).select("s.*")
-    mirror = long.where(F.col("x") != F.col("y")).select(F.col("y").alias("x"), F.col("x").alias("y"), "r", "n")
-    return long.unionByName(mirror).select("x", "y", "r", F.col("n").cast("bigint").alias("n"))
+    elems = F.array(
+        *[
+            F.struct(F.lit(i).alias("p"), F.col(a).cast("double").alias("a"), F.col(b).cast("double").alias("b"))
+            for i, (a, b) in enumerate(pairs)
+        ]
+    )
+    long = df.select(F.inline(elems)).groupBy("p").agg(
+        F.regr_sxy("b", "a").alias("sxy"),
+        F.regr_sxx("b", "a").alias("sxx"),
+        F.regr_syy("b", "a").alias("syy"),
+        F.regr_count("b", "a").alias("n"),
+    )
+    names = F.array(*[F.struct(F.lit(a).alias("x"), F.lit(b).alias("y")) for a, b in pairs])
+    out = long.select(
+        names[F.col("p")]["x"].alias("x"),
+        names[F.col("p")]["y"].alias("y"),
+        F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))).alias("r"),
+        F.col("n").cast("bigint").alias("n"),
+    )
+    mirror = out.where(F.col("x") != F.col("y")).select(F.col("y").alias("x"), F.col("x").alias("y"), "r", "n")
+    return out.unionByName(mirror)
 
 
 def sentinel_counts(df: DataFrame, checks: dict[str, Column]) -> DataFrame:
