@@ -67,22 +67,44 @@ def local_dir(path: str) -> str:
 _SHIPPED: set[str] = set()
 
 
+def _workers_can_import(spark: SparkSession) -> bool:
+    """Whether Python workers already import this package (installed or shipped with --py-files)."""
+
+    def probe(batches):
+        import importlib.util
+
+        import pandas as pd
+
+        ok = importlib.util.find_spec("ledgerlens") is not None
+        for _ in batches:
+            pass
+        yield pd.DataFrame({"ok": [ok]})
+
+    try:
+        return all(r["ok"] for r in spark.range(1).mapInPandas(probe, "ok boolean").collect())
+    except Exception:
+        return False
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per application.
 
-    Operators that run pandas code inside tasks call this. The package is
-    zipped on the driver and distributed with `addPyFile`, the same route
-    `--py-files` takes; an installed copy on the executors works as well.
+    Operators that run pandas code inside tasks call this. When the workers
+    already import the package nothing happens; otherwise it is zipped on the
+    driver and distributed with `addPyFile`, the same route `--py-files` takes.
     """
     import shutil
+
     import ledgerlens
 
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    _SHIPPED.add(app)
+    if _workers_can_import(spark):
+        return
     pkg_dir = os.path.dirname(os.path.abspath(ledgerlens.__file__))
     out_dir = tempfile.mkdtemp(prefix="ledgerlens-py-")
     archive = shutil.make_archive(os.path.join(out_dir, "ledgerlens"), "zip", os.path.dirname(pkg_dir), "ledgerlens")
     sc.addPyFile(archive)
-    _SHIPPED.add(app)
