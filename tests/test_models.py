@@ -86,3 +86,29 @@ def test_kmeans_and_ward_recover_planted_clusters(spark):
 def test_ward_merges_least_cost_pair():
     labels = ward_labels(np.array([[0.0, 0], [0.1, 0], [5, 0], [5.2, 0]]), np.array([1.0, 1, 1, 1]), 2)
     assert list(labels) == [0, 0, 1, 1]
+
+
+def test_kmeans_laws_nearest_centre_and_means(spark):
+    df = _blobs(spark, [(0, 0), (4, 1), (1, 5)], n=40, seed=3)
+    points = seg.persist_points(df)
+    model = seg.best_kmeans(points, 3, n_init=4)
+    centres = np.array(model.clusterCenters())
+    rows = seg.kmeans_assign(model, points).join(df, "customer_id_mask").collect()
+    xy = np.array([(r["pc1"], r["pc2"]) for r in rows])
+    lab = np.array([r["segment"] for r in rows])
+    d2 = ((xy[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    assert np.all(lab == d2.argmin(axis=1))
+    assert np.allclose([r["sq_distance"] for r in rows], d2[np.arange(len(rows)), lab])
+    for j in range(3):
+        assert np.allclose(xy[lab == j].mean(axis=0), centres[j], atol=1e-6)
+    points.unpersist()
+
+
+def test_gmm_recovers_planted_clusters(spark):
+    df = _blobs(spark, [(0, 0), (8, 0), (0, 8)], n=50, seed=5)
+    points = seg.persist_points(df)
+    model = seg.best_gmm(points, 3, n_init=2)
+    out = seg.gmm_assign(model, points).join(df, "customer_id_mask")
+    assert _pure(out)
+    assert out.agg(F.min("probability")).first()[0] > 0.5
+    points.unpersist()
