@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import clip, equal_width_bin
+from ledgerlens.operators.ranking import exact_quantiles
 
 
 def _long(df: DataFrame, cols: Sequence[str], value_type: str = "double", name: str = "column_name") -> DataFrame:
@@ -146,10 +148,19 @@ def clipped_histogram(df: DataFrame, col: str, lo: float, hi: float, bins: int)
 def box_stats(df: DataFrame, col: str) -> DataFrame:
     """Quartiles, whiskers at the furthest values within 1.5 IQR, outlier and value counts."""
     x = df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
-    q = x.agg(F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
-    q1, med, q3 = (q.select(F.col("q")[i]).scalar() for i in range(3))
-    iqr = q3 - q1
-    lo_fence, hi_fence = q1 - 1.5 * iqr, q3 + 1.5 * iqr
+    # Ledger-sized input: exact quartiles from bounded histogram passes, never
+    # one task holding every distinct value.
+    x.persist(StorageLevel.MEMORY_AND_DISK)
+    qs = exact_quantiles(x, "x", [0.25, 0.5, 0.75])
+    if qs[0] is None:
+        x.unpersist()
+        return df.sparkSession.createDataFrame(
+            [(None, None, None, None, None, 0, 0)],
+            "q1 double, median double, q3 double, whisker_lo double, whisker_hi double, n_outliers bigint, n bigint",
+        )
+    q1, med, q3 = (F.lit(v) for v in qs)
+    iqr = qs[2] - qs[0]
+    lo_fence, hi_fence = qs[0] - 1.5 * iqr, qs[2] + 1.5 * iqr
     w = x.agg(
         F.min(F.when(F.col("x") >= lo_fence, F.col("x"))).alias("whisker_lo"),
         F.max(F.when(F.col("x") <= hi_fence, F.col("x"))).alias("whisker_hi"),
@@ -157,7 +168,7 @@ def box_stats(df: DataFrame, col: str) -> DataFrame:
     )
     wl, wh = w.select("whisker_lo").scalar(), w.select("whisker_hi").scalar()
     outl = x.agg(F.count_if((F.col("x") < wl) | (F.col("x") > wh)).alias("n_outliers"))
-    return w.select(
+    out = w.select(
         q1.alias("q1"),
         med.alias("median"),
         q3.alias("q3"),
@@ -166,6 +177,9 @@ def box_stats(df: DataFrame, col: str) -> DataFrame:
         outl.select("n_outliers").scalar().cast("bigint").alias("n_outliers"),
         F.col("n").cast("bigint").alias("n"),
     )
+    rows = out.collect()
+    x.unpersist()
+    return df.sparkSession.createDataFrame(rows, out.schema)
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:

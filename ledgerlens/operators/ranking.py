@@ -120,3 +120,77 @@ def hash_rank_split(
     return out.withColumn("role", F.when(F.col("_test"), "test").otherwise("train")).drop(
         "_h", "_b", "_bn", "_before", "_test"
     )
+
+
+def order_statistics(df: DataFrame, col: str, ks: list[int], bins: int = 4096, max_passes: int = 40) -> dict[int, float]:
+    """Exact k-th smallest non-NULL values (1-based, repeats counted) for several k at once.
+
+    Like `kth_largest`, but every pass histograms the open interval of each
+    target in one grouped aggregate (a value joins the targets whose interval
+    holds it), so a handful of ranks costs the same passes as one.
+    """
+    spark = df.sparkSession
+    weighted = (
+        df.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("w"))
+    )
+    weighted.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = weighted.agg(F.sum("w"), F.min("v"), F.max("v")).first()
+        total = stats[0] or 0
+        targets = {k: [stats[1], stats[2], 0] for k in set(ks) if 1 <= k <= total}  # lo, hi, count below lo
+        found: dict[int, float] = {}
+        for _ in range(max_passes):
+            open_ = {k: t for k, t in targets.items() if k not in found}
+            for k, (lo, hi, _) in list(open_.items()):
+                if lo == hi:
+                    found[k] = lo
+                    del open_[k]
+            if not open_:
+                break
+            spec = spark.createDataFrame(
+                [(k, float(lo), float(hi)) for k, (lo, hi, _) in open_.items()], "k long, lo double, hi double"
+            )
+            width = (F.col("hi") - F.col("lo")) / F.lit(bins)
+            b = F.least(F.floor((F.col("v") - F.col("lo")) / width).cast("int"), F.lit(bins - 1))
+            rows = (
+                weighted.join(F.broadcast(spec), (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
+                .groupBy("k", b.alias("b"))
+                .agg(F.sum("w").alias("n"), F.min("v").alias("blo"), F.max("v").alias("bhi"))
+                .collect()
+            )
+            per: dict[int, list] = {}
+            for r in rows:
+                per.setdefault(r["k"], []).append(r)
+            for k, (lo, hi, below) in open_.items():
+                acc = below
+                for r in sorted(per.get(k, []), key=lambda r: r["b"]):
+                    if acc + r["n"] >= k:
+                        targets[k] = [r["blo"], r["bhi"], acc]
+                        break
+                    acc += r["n"]
+        for k, (lo, hi, below) in targets.items():
+            if k in found:
+                continue
+            rest = weighted.where(F.col("v").between(lo, hi))
+            w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+            hit = rest.withColumn("cum", F.sum("w").over(w)).where(F.col("cum") >= F.lit(k - below)).orderBy("cum").first()
+            found[k] = hit["v"]
+        return found
+    finally:
+        weighted.unpersist()
+
+
+def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list[float | None]:
+    """Linearly interpolated quantiles at positions q * (n - 1), from exact order statistics."""
+    n = df.where(F.col(col).isNotNull()).count()
+    if n == 0:
+        return [None for _ in probs]
+    pos = [q * (n - 1) for q in probs]
+    ks = sorted({int(p) + 1 for p in pos} | {min(int(p) + 2, n) for p in pos})
+    vals = order_statistics(df, col, ks)
+    out = []
+    for p in pos:
+        i = int(p)
+        lo, hi = vals[i + 1], vals[min(i + 2, n)]
+        out.append(lo + (p - i) * (hi - lo))
+    return out

@@ -38,3 +38,17 @@ def test_stratified_split_quota(spark):
     test = [r for r in out if r["role"] == "test"]
     assert len(test) == 200 and sum(r["y"] for r in test) == 37
     assert out[0].asDict().keys() == {"k", "y", "role"}
+
+
+def test_exact_quantiles_match_numpy(spark):
+    import numpy as np
+
+    from ledgerlens.operators.ranking import exact_quantiles
+
+    rng = random.Random(11)
+    values = [round(rng.lognormvariate(2, 1.5), 2) for _ in range(701)] + [3.0] * 50 + [None] * 5
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(4)
+    arr = np.array([v for v in values if v is not None])
+    probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
+    got = exact_quantiles(df, "x", probs)
+    assert np.allclose(got, np.quantile(arr, probs), rtol=1e-12)
