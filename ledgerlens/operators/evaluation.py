@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.ranking import column_quantiles
+
 
 def _div0(num, den):
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
@@ -192,7 +194,7 @@ def regression_metrics(pred: DataFrame, actual: str = "cltv_actual", predicted:
 def retention_tiers(churn: DataFrame, cltv: DataFrame, key: str = "customer_id_mask", threshold: float = 0.5) -> DataFrame:
     """Likely churners split by predicted value at their median into 'personal' and 'automated' tiers."""
     x = churn.select(key, "churn_proba").join(cltv.select(key, "cltv_pred"), key).where(F.col("churn_proba") > threshold)
-    v = x.agg(F.median("cltv_pred")).scalar()
+    v = F.lit(column_quantiles(x, ["cltv_pred"], [0.5])["cltv_pred"][0]).cast("double")
     return x.select(
         key, "churn_proba", "cltv_pred", F.when(F.col("cltv_pred") >= v, "personal").otherwise("automated").alias("tier")
     )

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import clip
+from ledgerlens.operators.ranking import column_quantiles
 
 
 class _ColumnwiseModel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -179,16 +180,14 @@ class ProjectionModel(Transformer, DefaultParamsReadable, DefaultParamsWritable)
 
 def fit_clip(df: DataFrame, cols: Sequence[str], low: float = 0.01, high: float = 0.99) -> ClipModel:
     """Learn interpolated low and high percentiles of each column, ignoring NULL."""
-    row = df.agg(*[F.percentile(F.col(c).cast("double"), F.array(F.lit(low), F.lit(high))).alias(c) for c in cols]).first()
-    lows = [_nan(row[c][0]) if row[c] else float("nan") for c in cols]
-    highs = [_nan(row[c][1]) if row[c] else float("nan") for c in cols]
-    return ClipModel(inputCols=list(cols), a=lows, b=highs)
+    q = column_quantiles(df, list(cols), [low, high])
+    return ClipModel(inputCols=list(cols), a=[_nan(q[c][0]) for c in cols], b=[_nan(q[c][1]) for c in cols])
 
 
 def fit_median_fill(df: DataFrame, cols: Sequence[str]) -> FillModel:
     """Learn the exact median of each column (mean of the two middle values when even)."""
-    row = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in cols]).first()
-    return FillModel(inputCols=list(cols), a=[_nan(row[c]) for c in cols])
+    q = column_quantiles(df, list(cols), [0.5])
+    return FillModel(inputCols=list(cols), a=[_nan(q[c][0]) for c in cols])
 
 
 def fit_mode_fill(df: DataFrame, cols: Sequence[str]) -> TextFillModel:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import clip, equal_width_bin
-from ledgerlens.operators.ranking import exact_quantiles
+from ledgerlens.operators.ranking import column_quantiles, exact_quantiles
 
 
 def _long(df: DataFrame, cols: Sequence[str], value_type: str = "double", name: str = "column_name") -> DataFrame:
@@ -60,8 +60,9 @@ def missingness(df: DataFrame) -> DataFrame:
 def rows_per_key(df: DataFrame, key: str) -> DataFrame:
     """Median and maximum rows per non-NULL key, and the number of keys."""
     per = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    med = column_quantiles(per, ["rows"], [0.5])["rows"][0]
     return per.agg(
-        F.median("rows").cast("double").alias("median_rows"),
+        F.lit(med).cast("double").alias("median_rows"),
         F.max("rows").cast("bigint").alias("max_rows"),
         F.count(F.lit(1)).alias("n_customers"),
     )
@@ -89,7 +90,11 @@ def categorical_dictionary(df: DataFrame, cols: Sequence[str], top: int = 5) ->
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str], percentiles: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
-    """Count, mean, sample deviation, minimum, interpolated percentiles and maximum per column."""
+    """Count, mean, sample deviation, minimum, interpolated percentiles and maximum per column.
+
+    Moments come from one grouped aggregate; the exact percentiles from
+    bounded histogram passes shared by all columns.
+    """
     long = _long(df, cols).where(F.col("value").isNotNull())
     names = [f"p{int(round(p * 100))}" for p in percentiles]
     agg = long.groupBy("column_name").agg(
@@ -97,17 +102,14 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], percentiles: Sequence[f
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile(F.col("value"), F.array(*[F.lit(p) for p in percentiles])).alias("_p"),
         F.max("value").alias("max"),
     )
-    return agg.select(
-        "column_name",
-        "n",
-        "mean",
-        F.when(F.col("n") >= 2, F.col("std")).alias("std"),
-        "min",
-        *[F.col("_p")[i].alias(nm) for i, nm in enumerate(names)],
-        "max",
+    q = column_quantiles(df, list(cols), list(percentiles))
+    qdf = df.sparkSession.createDataFrame(
+        [(c, *q[c]) for c in cols], "column_name string, " + ", ".join(f"{nm} double" for nm in names)
+    )
+    return agg.join(F.broadcast(qdf), "column_name").select(
+        "column_name", "n", "mean", F.when(F.col("n") >= 2, F.col("std")).alias("std"), "min", *names, "max"
     )
 
 
@@ -222,16 +224,16 @@ def sentinel_counts(df: DataFrame, checks: dict[str, Column]) -> DataFrame:
 
 
 def quantile_summary(df: DataFrame, measures: dict[str, str], percentiles: Sequence[float]) -> DataFrame:
-    """n, mean and interpolated percentiles per named measure (column alias -> source column)."""
+    """n, mean and exact interpolated percentiles per named measure (alias -> source column)."""
     sel = df.select(*[F.col(src).cast("double").alias(name) for name, src in measures.items()])
     long = sel.unpivot([], list(measures), "measure", "value").where(F.col("value").isNotNull())
     names = [f"p{int(round(p * 100))}" for p in percentiles]
-    agg = long.groupBy("measure").agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.percentile("value", F.array(*[F.lit(p) for p in percentiles])).alias("_p"),
+    agg = long.groupBy("measure").agg(F.count("value").alias("n"), F.avg("value").alias("mean"))
+    q = column_quantiles(sel, list(measures), list(percentiles))
+    qdf = df.sparkSession.createDataFrame(
+        [(m, *q[m]) for m in measures], "measure string, " + ", ".join(f"{nm} double" for nm in names)
     )
-    return agg.select("measure", "n", "mean", *[F.col("_p")[i].alias(nm) for i, nm in enumerate(names)])
+    return agg.join(F.broadcast(qdf), "measure").select("measure", "n", "mean", *names)
 
 
 def spine(spark: SparkSession, n: int) -> DataFrame:

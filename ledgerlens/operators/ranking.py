@@ -194,3 +194,92 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list[float |
         lo, hi = vals[i + 1], vals[min(i + 2, n)]
         out.append(lo + (p - i) * (hi - lo))
     return out
+
+
+def grouped_quantiles(
+    long: DataFrame, group: str, value: str, probs: list[float], bins: int = 1024, max_passes: int = 40
+) -> dict:
+    """Exact interpolated quantiles (positions q * (n - 1)) of `value` within each `group`.
+
+    Returns {group value: [quantile per prob]} (None for an empty group).
+    All groups and ranks share the same passes: each pass is one grouped
+    histogram over the (group, value, weight) table restricted to the open
+    intervals, with at most targets x bins rows reaching the driver. No task
+    ever holds all distinct values of a group.
+    """
+    spark = long.sparkSession
+    weighted = (
+        long.where(F.col(value).isNotNull())
+        .groupBy(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
+        .agg(F.count(F.lit(1)).alias("w"))
+    )
+    weighted.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = {r["g"]: r for r in weighted.groupBy("g").agg(F.sum("w").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
+        state: dict = {}
+        for g, r in stats.items():
+            n = int(r["n"])
+            for p in probs:
+                pos = p * (n - 1)
+                for k in (int(pos) + 1, min(int(pos) + 2, n)):
+                    state[(g, k)] = [r["lo"], r["hi"], 0]
+        found: dict = {}
+        gtype = long.schema[group].dataType.simpleString()
+        for _ in range(max_passes):
+            for key, (lo, hi, _) in state.items():
+                if key not in found and lo == hi:
+                    found[key] = lo
+            open_ = {key: st for key, st in state.items() if key not in found}
+            if not open_:
+                break
+            spec = spark.createDataFrame(
+                [(g, k, float(lo), float(hi)) for (g, k), (lo, hi, _) in open_.items()],
+                f"g {gtype}, k long, lo double, hi double",
+            )
+            width = (F.col("hi") - F.col("lo")) / F.lit(bins)
+            b = F.least(F.floor((F.col("v") - F.col("lo")) / width).cast("int"), F.lit(bins - 1))
+            cond = (weighted["g"] == spec["g"]) & (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
+            rows = (
+                weighted.join(F.broadcast(spec), cond)
+                .groupBy(spec["g"].alias("g"), "k", b.alias("b"))
+                .agg(F.sum("w").alias("n"), F.min("v").alias("blo"), F.max("v").alias("bhi"))
+                .collect()
+            )
+            per: dict = {}
+            for r in rows:
+                per.setdefault((r["g"], r["k"]), []).append(r)
+            for key, (lo, hi, below) in open_.items():
+                acc = below
+                for r in sorted(per.get(key, []), key=lambda r: r["b"]):
+                    if acc + r["n"] >= key[1]:
+                        state[key] = [r["blo"], r["bhi"], acc]
+                        break
+                    acc += r["n"]
+        for key, (lo, hi, below) in state.items():
+            if key in found:
+                continue
+            rest = weighted.where((F.col("g") == F.lit(key[0])) & F.col("v").between(lo, hi))
+            w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+            hit = rest.withColumn("cum", F.sum("w").over(w)).where(F.col("cum") >= F.lit(key[1] - below)).orderBy("cum").first()
+            found[key] = hit["v"]
+        out: dict = {}
+        for g, r in stats.items():
+            n = int(r["n"])
+            vals = []
+            for p in probs:
+                pos = p * (n - 1)
+                i = int(pos)
+                lo, hi = found[(g, i + 1)], found[(g, min(i + 2, n))]
+                vals.append(lo + (pos - i) * (hi - lo))
+            out[g] = vals
+        return out
+    finally:
+        weighted.unpersist()
+
+
+def column_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict:
+    """Exact interpolated quantiles of several columns at once: {column: [value per prob or None]}."""
+    sel = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    long = sel.unpivot([], list(cols), "c", "x")
+    got = grouped_quantiles(long, "c", "x", probs)
+    return {c: got.get(c, [None] * len(probs)) for c in cols}
