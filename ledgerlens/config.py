@@ -183,7 +183,8 @@ class SegmentationConfig:
     n_init: int = 20
     max_iter: int = 300
     seed: int = 42
-    max_anchors: int = 10000
+    anchors_per_pass: int = 10000
+    max_anchors: int | None = None
 
 
 @dataclass(frozen=True)

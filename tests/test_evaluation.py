@@ -1,3 +1,6 @@
+import math
+import random
+
 import pytest
 
 from ledgerlens.operators import evaluation as ev
@@ -57,8 +60,43 @@ def test_silhouette_four_points(spark):
     rows = [(1, "m", 0, 0.0, 0.0), (2, "m", 0, 1.0, 0.0), (3, "m", 1, 4.0, 0.0), (4, "m", 1, 6.0, 0.0)]
     df = spark.createDataFrame(rows, "customer_id_mask long, method string, segment int, pc1 double, pc2 double")
     assert silhouette(df).first()["silhouette"] == pytest.approx(0.653734, abs=1e-6)
-    # Estimated from two anchors it is still a mean of exact per-point scores.
-    assert silhouette(df, max_anchors=2).first()["silhouette"] is not None
+    # Scored one point per pass it is still exact.
+    assert silhouette(df, anchors_per_pass=1).first()["silhouette"] == pytest.approx(0.653734, abs=1e-6)
+    # Estimated from the first buckets it is a mean of exact per-point scores.
+    assert silhouette(df, anchors_per_pass=1, max_anchors=2).first()["silhouette"] is not None
+
+
+def _brute_silhouette(xy, labs):
+    n, total = len(xy), 0.0
+    for i in range(n):
+        own = [j for j in range(n) if labs[j] == labs[i] and j != i]
+        if not own:
+            continue
+        d = [math.dist(xy[i], xy[j]) for j in range(n)]
+        a = sum(d[j] for j in own) / len(own)
+        b = min(
+            sum(d[j] for j in range(n) if labs[j] == other) / sum(1 for j in range(n) if labs[j] == other)
+            for other in set(labs) - {labs[i]}
+        )
+        total += (b - a) / max(a, b) if max(a, b) > 0 else 0.0
+    return total / n
+
+
+def test_silhouette_multi_pass_matches_brute_force(spark):
+    rng = random.Random(7)
+    rows, truth = [], {}
+    for method, k in (("two", 2), ("three", 3), ("one", 1)):
+        xy = [(rng.gauss(0, 1) + 3 * (i % k), rng.gauss(0, 1)) for i in range(40)]
+        xy[5] = xy[6]  # a repeated point
+        labs = [i % k for i in range(40)]
+        labs[0] = k + 5  # a point alone in its segment
+        rows += [(i, method, labs[i], xy[i][0], xy[i][1]) for i in range(40)]
+        truth[method] = _brute_silhouette(xy, labs)
+    df = spark.createDataFrame(rows, "customer_id_mask long, method string, segment int, pc1 double, pc2 double")
+    got = {r["method"]: r for r in silhouette(df, anchors_per_pass=7).collect()}
+    for method in ("two", "three", "one"):
+        assert got[method]["silhouette"] == pytest.approx(truth[method], abs=1e-9)
+        assert got[method]["n"] == 40
 
 
 def test_adjusted_rand_index_examples(spark):
@@ -68,3 +106,32 @@ def test_adjusted_rand_index_examples(spark):
     df = spark.createDataFrame(rows, "customer_id_mask long, method string, segment int")
     got = {r["method"]: r["ari"] for r in adjusted_rand_index(df).collect()}
     assert got["same"] == pytest.approx(1.0) and got["cross"] == pytest.approx(-0.5)
+
+
+def _brute_roc(labels, probs):
+    P, N = sum(labels), len(labels) - sum(labels)
+    pts = [(0, 0)]
+    for t in sorted(set(probs), reverse=True):
+        tp = sum(1 for y, p in zip(labels, probs) if p >= t and y == 1)
+        fp = sum(1 for y, p in zip(labels, probs) if p >= t and y != 1)
+        pts.append((fp, tp))
+    kept = [
+        pts[i]
+        for i in range(len(pts))
+        if i in (0, len(pts) - 1)
+        or (pts[i][0] - pts[i - 1][0], pts[i][1] - pts[i - 1][1]) != (pts[i + 1][0] - pts[i][0], pts[i + 1][1] - pts[i][1])
+    ]
+    return [(fp / N, tp / P) for fp, tp in kept]
+
+
+def test_roc_curve_matches_brute_force(spark):
+    rng = random.Random(3)
+    labels = [rng.random() < 0.3 for _ in range(400)]
+    probs = [round(rng.random() * (0.5 + 0.5 * y), 2) for y in labels]
+    labels = [int(y) for y in labels]
+    pts = ev.roc_curve(_scores(spark, labels, probs)).orderBy("idx").collect()
+    assert [r["idx"] for r in pts] == list(range(len(pts)))
+    want = _brute_roc(labels, probs)
+    assert len(pts) == len(want)
+    for r, (fpr, tpr) in zip(pts, want):
+        assert r["fpr"] == pytest.approx(fpr) and r["tpr"] == pytest.approx(tpr)
