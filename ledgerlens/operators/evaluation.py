@@ -2,7 +2,8 @@
 
 Inputs are long tables with a `model` column, so every model is scored in
 the same pass. Curves first collapse rows to one row per distinct score,
-then run windows partitioned by model over those distinct scores.
+then take running totals over score ranges (see `running_sums`), so no
+single task ever orders all the scores of a model.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.ranking import column_quantiles
+from ledgerlens.operators.ranking import column_quantiles, running_sums
 
 
 def _div0(num, den):
@@ -94,24 +95,21 @@ def classification_report(pred: DataFrame, threshold: float = 0.5, **kw) -> Data
 
 
 def score_counts(pred: DataFrame, label: str = "churn_actual", score: str = "churn_proba") -> DataFrame:
-    """Positives and negatives per model and distinct non-NULL score, with running totals by descending score."""
+    """Positives and negatives per model and distinct non-NULL score, with running totals by descending score.
+
+    `idx` numbers the distinct scores of a model from 1, highest first.
+    """
     per = (
         pred.where(F.col(score).isNotNull())
         .groupBy("model", F.col(score).alias("t"))
         .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
     )
-    w = Window.partitionBy("model").orderBy(F.desc("t")).rowsBetween(Window.unboundedPreceding, 0)
-    tot = Window.partitionBy("model")
-    return per.select(
-        "model",
-        "t",
-        "pos",
-        "neg",
-        F.sum("pos").over(w).alias("tp"),
-        F.sum("neg").over(w).alias("fp"),
-        F.sum("pos").over(tot).alias("P"),
-        F.sum("neg").over(tot).alias("N"),
+    totals = per.groupBy("model").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    run = running_sums(
+        per.withColumn("one", F.lit(1)), ["model"], "t", {"tp": "pos", "fp": "neg", "idx": "one"}, descending=True
     )
+    # One row per model.
+    return run.join(F.broadcast(totals), "model").select("model", "t", "pos", "neg", "tp", "fp", "P", "N", "idx")
 
 
 def roc_auc(pred: DataFrame, **kw) -> DataFrame:
@@ -129,30 +127,36 @@ def roc_auc(pred: DataFrame, **kw) -> DataFrame:
 
 
 def roc_curve(pred: DataFrame, **kw) -> DataFrame:
-    """ROC points by descending score from (0, 0); interior points on a straight run are dropped."""
+    """ROC points by descending score from (0, 0); interior points on a straight run are dropped.
+
+    Neighbours are found by joining on the point index rather than by a
+    lag/lead window, and the kept points are renumbered with running sums.
+    """
     sc = score_counts(pred, **kw)
     origin = sc.groupBy("model").agg(F.max("P").alias("P"), F.max("N").alias("N")).select(
-        "model", F.lit(None).cast("double").alias("t"), F.lit(0).cast("long").alias("tp"), F.lit(0).cast("long").alias("fp"), "P", "N"
-    )
-    pts = origin.unionByName(sc.select("model", "t", "tp", "fp", "P", "N"))
-    order = Window.partitionBy("model").orderBy(F.col("t").desc_nulls_first())
-    x = pts.select(
-        "*",
-        F.lag("tp").over(order).alias("tp0"),
-        F.lag("fp").over(order).alias("fp0"),
-        F.lead("tp").over(order).alias("tp1"),
-        F.lead("fp").over(order).alias("fp1"),
-    )
+        "model",
+        F.lit(None).cast("double").alias("t"),
+        F.lit(0).cast("long").alias("tp"),
+        F.lit(0).cast("long").alias("fp"),
+        "P",
+        "N",
+        F.lit(0).cast("long").alias("idx"),
+    )
+    pts = origin.unionByName(sc.select("model", "t", "tp", "fp", "P", "N", F.col("idx").cast("long")))
+    prev = pts.select("model", (F.col("idx") + 1).alias("idx"), F.col("tp").alias("tp0"), F.col("fp").alias("fp0"))
+    nxt = pts.select("model", (F.col("idx") - 1).alias("idx"), F.col("tp").alias("tp1"), F.col("fp").alias("fp1"))
+    x = pts.join(prev, ["model", "idx"], "left").join(nxt, ["model", "idx"], "left")
     collinear = (
         F.col("tp0").isNotNull()
         & F.col("tp1").isNotNull()
         & ((F.col("tp") - F.col("tp0")) == (F.col("tp1") - F.col("tp")))
         & ((F.col("fp") - F.col("fp0")) == (F.col("fp1") - F.col("fp")))
     )
-    kept = x.where(~collinear)
-    return kept.select(
+    kept = x.where(~collinear).withColumn("one", F.lit(1))
+    renumbered = running_sums(kept, ["model"], "idx", {"pos_kept": "one"})
+    return renumbered.select(
         "model",
-        (F.row_number().over(order) - 1).cast("int").alias("idx"),
+        (F.col("pos_kept") - 1).cast("int").alias("idx"),
         F.col("t").alias("threshold"),
         F.try_divide(F.col("fp").cast("double"), F.col("N").cast("double")).alias("fpr"),
         F.try_divide(F.col("tp").cast("double"), F.col("P").cast("double")).alias("tpr"),

@@ -87,6 +87,43 @@ def sum_of_largest(df: DataFrame, col: str, k: int) -> float:
     return kth.sum_above + (k - kth.count_above) * kth.value
 
 
+def running_sums(
+    df: DataFrame, part: list[str], order: str, sums: dict[str, str], descending: bool = False, buckets: int = 64
+) -> DataFrame:
+    """Add inclusive running sums by `order` within each `part` group, without a one-task window.
+
+    `sums` maps an output name to the column it accumulates. The values of
+    `order` are cut into `buckets` ranges per group at approximate quantiles
+    (one distributed aggregate); totals per (group, range) give each range's
+    offset, so a window only ever orders the rows of one range. The groups
+    must be few (their bounds are broadcast, `buckets` values each), and
+    `order` should be distinct within a group: tied rows fall in one range
+    and are summed in an arbitrary order among themselves. NULLs of `order`
+    come first ascending and last descending, as in Spark's sort.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    keyed = df if part else df.withColumn("_all", F.lit(0))
+    keys = list(part) if part else ["_all"]
+    bounds = keyed.groupBy(*keys).agg(F.percentile_approx(order, probs, 10000).alias("_bounds"))
+    v = F.col(order)
+    below = F.coalesce(F.size(F.filter("_bounds", lambda b: b < v)), F.lit(0))
+    rng = (F.lit(buckets - 1) - below) if descending else below
+    # One row of bounds per group: bounded by the number of groups.
+    x = keyed.join(F.broadcast(bounds), keys, "left").withColumn("_rb", rng).drop("_bounds")
+    tot = x.groupBy(*keys, "_rb").agg(*[F.sum(src).alias(f"_t_{name}") for name, src in sums.items()])
+    before = Window.partitionBy(*keys).orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tot.select(
+        *keys, "_rb", *[F.coalesce(F.sum(f"_t_{name}").over(before), F.lit(0)).alias(f"_o_{name}") for name in sums]
+    )
+    # At most `buckets` rows per group.
+    x = x.join(F.broadcast(offsets), [*keys, "_rb"])
+    within = Window.partitionBy(*keys, "_rb").orderBy(F.desc(order) if descending else F.asc(order))
+    within = within.rowsBetween(Window.unboundedPreceding, 0)
+    return x.select(
+        *df.columns, *[(F.col(f"_o_{name}") + F.sum(src).over(within)).alias(name) for name, src in sums.items()]
+    )
+
+
 def hash_rank_split(
     df: DataFrame, key: str, n_test_col: str, seed: int, strata: tuple[str, ...] = (), bits: int = 16
 ) -> DataFrame:

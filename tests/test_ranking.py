@@ -1,7 +1,7 @@
 import math
 import random
 
-from ledgerlens.operators.ranking import kth_largest, sum_of_largest
+from ledgerlens.operators.ranking import kth_largest, running_sums, sum_of_largest
 from ledgerlens.operators.splitting import stratified_quotas, stratified_split, train_test_split
 
 
@@ -52,3 +52,35 @@ def test_exact_quantiles_match_numpy(spark):
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
     got = exact_quantiles(df, "x", probs)
     assert np.allclose(got, np.quantile(arr, probs), rtol=1e-12)
+
+
+def test_running_sums_match_brute_force(spark):
+    rng = random.Random(11)
+    rows = []
+    for g in ("a", "b", "c"):
+        n = {"a": 300, "b": 5, "c": 1}[g]
+        keys = rng.sample(range(10000), n)
+        rows += [(g, float(k), rng.randint(-3, 9)) for k in keys]
+    rows.append(("a", None, 4))  # a NULL order value
+    df = spark.createDataFrame(rows, "g string, v double, w long").repartition(4)
+    for descending in (False, True):
+        got = {
+            (r["g"], r["v"]): r["cum"]
+            for r in running_sums(df, ["g"], "v", {"cum": "w"}, descending=descending, buckets=8).collect()
+        }
+        assert len(got) == len(rows)
+        for g in ("a", "b", "c"):
+            mine = [r for r in rows if r[0] == g]
+            nulls = [r for r in mine if r[1] is None]
+            vals = sorted((r for r in mine if r[1] is not None), key=lambda r: r[1], reverse=descending)
+            seq = vals + nulls if descending else nulls + vals
+            total = 0
+            for r in seq:
+                total += r[2]
+                assert got[(g, r[1])] == total
+
+
+def test_running_sums_without_groups(spark):
+    df = spark.createDataFrame([(float(i), 1) for i in range(50)], "v double, w long")
+    got = sorted((r["v"], r["n"]) for r in running_sums(df, [], "v", {"n": "w"}, buckets=5).collect())
+    assert got == [(float(i), i + 1) for i in range(50)]
