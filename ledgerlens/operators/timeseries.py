@@ -54,6 +54,31 @@ def monthly_spend(txn: DataFrame, group_col: str | None = "merchant_group", tota
     )
 
 
+def customer_monthly_spend(txn: DataFrame, key: str = "customer_id_mask") -> DataFrame:
+    """Spend and rows per customer and calendar month, zero-filled from the customer's first month to the ledger's last.
+
+    Running every customer to the ledger's latest month keeps trailing
+    inactive months as zeros, which customer-level forecasts and decline
+    flags need. Partial aggregation collapses a heavy customer map-side to
+    one row per month before the shuffle; the month spine is output-sized.
+    """
+    x = txn.where(F.col("txn_date").isNotNull()).select(key, month_start("txn_date").alias("month"), "amount")
+    last = x.agg(F.max("month")).first()[0]
+    agg = (
+        x.where(F.col(key).isNotNull())
+        .groupBy(key, "month")
+        .agg(F.coalesce(F.sum("amount"), F.lit(0.0)).cast("double").alias("spend"), F.count(F.lit(1)).alias("n"))
+    )
+    first = agg.groupBy(key).agg(F.min("month").alias("lo"))
+    months = first.select(key, F.explode(F.sequence("lo", F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return months.join(agg, [key, "month"], "left").select(
+        key,
+        "month",
+        F.coalesce("spend", F.lit(0.0)).alias("spend"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("txn_count"),
+    )
+
+
 def trim_partial_months(monthly: DataFrame, min_share: float = 0.6) -> DataFrame:
     """Keep each series from its first to its last full month (n >= min_share * median n)."""
     med = monthly.groupBy("series").agg(F.median("n").alias("med"))

@@ -31,6 +31,11 @@ def monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return _monthly(spark, data_dir)
 
 
+def customer_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend and rows per customer and month, zero-filled up to the ledger's latest month."""
+    return ts.customer_monthly_spend(cleaned_ledger(spark, data_dir))
+
+
 def trim_partial_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monthly series from its first to its last full month."""
     return _kept(spark, data_dir)
@@ -131,6 +136,17 @@ kept AS (SELECT m.series, m.month, m.spend, m.n FROM monthly m JOIN b USING (ser
 
 MONTHLY_SPEND_SQL = with_cleaned(_MONTHLY + "SELECT * FROM monthly")
 
+CUSTOMER_MONTHLY_SPEND_SQL = with_cleaned("""
+, x AS (SELECT customer_id_mask, CAST(date_trunc('month', txn_date) AS DATE) AS month, amount FROM cleaned
+        WHERE txn_date IS NOT NULL),
+a AS (SELECT customer_id_mask, month, CAST(COALESCE(sum(amount), 0) AS DOUBLE) AS spend, count(*) AS n FROM x
+      WHERE customer_id_mask IS NOT NULL GROUP BY 1, 2),
+span AS (SELECT customer_id_mask, min(month) AS lo, (SELECT max(month) FROM x) AS hi FROM a GROUP BY 1),
+grid AS (SELECT customer_id_mask, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month FROM span)
+SELECT g.customer_id_mask, g.month, COALESCE(a.spend, 0.0) AS spend, CAST(COALESCE(a.n, 0) AS BIGINT) AS txn_count
+FROM grid g LEFT JOIN a USING (customer_id_mask, month)
+""")
+
 TRIM_PARTIAL_MONTHS_SQL = with_cleaned(_KEPT + "SELECT * FROM kept")
 
 PERIOD_GROWTH_SQL = with_cleaned(_KEPT + """

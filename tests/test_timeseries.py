@@ -67,3 +67,32 @@ def test_arima_groups_fall_back_for_short_or_constant(spark):
     out = {r["series"]: r for r in ts.arima_forecast(rows, 3).where("step = 1").collect()}
     assert out["flat"]["status"] == "fallback" and out["flat"]["forecast"] == 5.0
     assert out["short"]["status"] == "fallback" and out["short"]["forecast"] == 2.0
+
+
+def test_customer_monthly_spend_fills_gaps_and_trailing_months(spark):
+    d = dt.date
+    rows = [
+        (1, d(2020, 1, 5), 10.0),
+        (1, d(2020, 1, 20), 5.0),
+        (1, d(2020, 3, 2), 7.0),  # February is a gap
+        (2, d(2020, 2, 9), None),  # an amount that is missing still counts as a row
+        (2, d(2020, 2, 10), 3.0),
+        (None, d(2020, 5, 1), 1.0),  # no customer, but it sets the ledger's last month
+        (3, None, 9.0),  # no date: not in any month
+    ]
+    txn = spark.createDataFrame(rows, "customer_id_mask long, txn_date date, amount double")
+    got = [
+        (r["customer_id_mask"], r["month"], r["spend"], r["txn_count"])
+        for r in ts.customer_monthly_spend(txn).orderBy("customer_id_mask", "month").collect()
+    ]
+    assert got == [
+        (1, d(2020, 1, 1), 15.0, 2),
+        (1, d(2020, 2, 1), 0.0, 0),
+        (1, d(2020, 3, 1), 7.0, 1),
+        (1, d(2020, 4, 1), 0.0, 0),
+        (1, d(2020, 5, 1), 0.0, 0),
+        (2, d(2020, 2, 1), 3.0, 2),
+        (2, d(2020, 3, 1), 0.0, 0),
+        (2, d(2020, 4, 1), 0.0, 0),
+        (2, d(2020, 5, 1), 0.0, 0),
+    ]
