@@ -5,15 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A number with an optional fraction, e.g. "2019001" or "2019001.0".
-_NUMBER_TEXT = r"^([0-9]+)(\.[0-9]*)?$"
+DIGITS = "0123456789"
 
 
 def ordinal_number(c: Column | str) -> Column:
-    """The integer part of YYYYDDD text, or NULL when the text is not a plain number."""
+    """The integer part of YYYYDDD text, or NULL when the text is not a plain number.
+
+    Plain means, after trimming spaces: one or more ASCII digits, optionally
+    followed by a dot and more digits ("2019001", "2019001.", "2019001.0").
+    The check uses character translation rather than a regular expression:
+    the optimizer may copy this expression into filters pushed down to the
+    scan, and copies of it stay cheap.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    digits = F.regexp_extract(F.trim(col.cast("string")), _NUMBER_TEXT, 1)
-    return F.when(digits != "", digits).try_cast("bigint")
+    t = F.trim(col.cast("string"))
+    # Digits and at most one dot; an empty integer part ("", ".", ".5") casts to NULL.
+    plain = F.translate(t, DIGITS, "").isin("", ".")
+    return F.when(plain, F.substring_index(t, ".", 1)).try_cast("bigint")
 
 
 def date_from_ordinal(n: Column | str) -> Column:

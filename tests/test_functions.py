@@ -1,8 +1,11 @@
 import datetime as dt
+import random
+import re
 
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import clip, equal_width_bin, null_tokens, ordinal_date, safe_ratio, standardize_text
+from ledgerlens.functions.dates import ordinal_number
 from ledgerlens.config import LEDGER_MISSING_TOKENS
 
 
@@ -28,6 +31,24 @@ def test_ordinal_dates_invalid_are_null(spark):
     assert [r[0] for r in df.select(ordinal_date("v")).collect()] == [None] * 9
 
 
+def test_ordinal_number_matches_plain_number_rule(spark):
+    # Random short texts over digits, dots, signs, spaces and letters, plus edge cases.
+    rng = random.Random(5)
+    alphabet = "0123456789.  +-eE x"
+    values = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(3000)]
+    values += ["5.", ".5", ".", "..", "1..2", "1.2.3", " 2019001.000 ", "2019001e0", "+2019001", "-2019001", "\t2019001", None]
+    rows = _one_col(spark, values).select("v", ordinal_number("v").alias("n")).collect()
+
+    def rule(v):
+        if v is None:
+            return None
+        m = re.fullmatch(r"([0-9]+)(\.[0-9]*)?", v.strip(" "))
+        return int(m.group(1)) if m and len(m.group(1)) <= 18 else None
+
+    for r in rows:
+        assert r["n"] == rule(r["v"]), r["v"]
+
+
 def test_null_tokens_keep_other_text(spark):
     df = _one_col(spark, ["NA", " null ", "", "n/a", "None", "nan", "NaN", " Petrol", "RETAIL ", " ", None])
     got = [r[0] for r in df.select(null_tokens("v", LEDGER_MISSING_TOKENS)).collect()]
