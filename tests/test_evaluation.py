@@ -90,13 +90,16 @@ def test_silhouette_multi_pass_matches_brute_force(spark):
         xy[5] = xy[6]  # a repeated point
         labs = [i % k for i in range(40)]
         labs[0] = k + 5  # a point alone in its segment
-        rows += [(i, method, labs[i], xy[i][0], xy[i][1]) for i in range(40)]
+        xy += [xy[3]] * 4  # exact copies of one row
+        labs += [labs[3]] * 4
+        keys = list(range(40)) + [3] * 4
+        rows += [(keys[i], method, labs[i], xy[i][0], xy[i][1]) for i in range(44)]
         truth[method] = _brute_silhouette(xy, labs)
     df = spark.createDataFrame(rows, "customer_id_mask long, method string, segment int, pc1 double, pc2 double")
     got = {r["method"]: r for r in silhouette(df, anchors_per_pass=7).collect()}
     for method in ("two", "three", "one"):
         assert got[method]["silhouette"] == pytest.approx(truth[method], abs=1e-9)
-        assert got[method]["n"] == 40
+        assert got[method]["n"] == 44
 
 
 def test_adjusted_rand_index_examples(spark):
