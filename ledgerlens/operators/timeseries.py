@@ -63,14 +63,14 @@ def customer_monthly_spend(txn: DataFrame, key: str = "customer_id_mask") -> Dat
     one row per month before the shuffle; the month spine is output-sized.
     """
     x = txn.where(F.col("txn_date").isNotNull()).select(key, month_start("txn_date").alias("month"), "amount")
-    last = x.agg(F.max("month")).first()[0]
+    last = x.agg(F.max("month")).scalar()
     agg = (
         x.where(F.col(key).isNotNull())
         .groupBy(key, "month")
         .agg(F.coalesce(F.sum("amount"), F.lit(0.0)).cast("double").alias("spend"), F.count(F.lit(1)).alias("n"))
     )
     first = agg.groupBy(key).agg(F.min("month").alias("lo"))
-    months = first.select(key, F.explode(F.sequence("lo", F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    months = first.select(key, F.explode(F.sequence("lo", last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
     return months.join(agg, [key, "month"], "left").select(
         key,
         "month",
