@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ranking import column_quantiles, running_sums
+from ledgerlens.session import checkpoint_root
 
 
 def _div0(num, den):
@@ -143,6 +144,9 @@ def roc_curve(pred: DataFrame, **kw) -> DataFrame:
         F.lit(0).cast("long").alias("idx"),
     )
     pts = origin.unionByName(sc.select("model", "t", "tp", "fp", "P", "N", F.col("idx").cast("long")))
+    # The points are read three times (themselves and both neighbours): compute them once.
+    checkpoint_root(pred.sparkSession)
+    pts = pts.checkpoint(eager=True)
     prev = pts.select("model", (F.col("idx") + 1).alias("idx"), F.col("tp").alias("tp0"), F.col("fp").alias("fp0"))
     nxt = pts.select("model", (F.col("idx") - 1).alias("idx"), F.col("tp").alias("tp1"), F.col("fp").alias("fp1"))
     x = pts.join(prev, ["model", "idx"], "left").join(nxt, ["model", "idx"], "left")
