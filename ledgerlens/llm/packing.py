@@ -184,7 +184,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
     return ranked.mapInArrow(place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
 
 
+def default_tokenizer() -> str:
+    """The tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens for training."""
     docs = read_table(spark, table_path(data_dir, "documents"), ["doc_id", "text"])
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pack_documents(docs, default_tokenizer())
