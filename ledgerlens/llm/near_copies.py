@@ -25,6 +25,8 @@ from ledgerlens.session import ship_package
 from ledgerlens.sources.tables import read_table, table_path
 
 WORDS, SKETCHES, HELD, SIMILAR = 5, 16, 3, 0.8
+#: Bits of the filter that keeps texts in no pair from being moved (8 MB).
+FILTER_BITS = 1 << 26
 ODD = 0x9E3779B97F4A7C15
 
 
@@ -153,28 +155,41 @@ def sketch_table(docs: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(heads: DataFrame) -> DataFrame:
-    """Pairs of documents to compare: each with the first two of every group that shares a sketch, or two sketches in a row.
+    """Pairs of documents to compare: each with the smallest and the largest doc_id of every group that shares a sketch, or two sketches in a row.
 
-    Two global orders choose the first ones, so a large group has few of them.
     The share of common shingles can't pass the ratio of the sizes, which drops
     pairs of unlike length.
     """
-    one = F.transform(F.sequence(F.lit(0), F.lit(SKETCHES - 1)), lambda k: F.xxhash64(k, F.get("sketches", k)))
-    two = F.transform(F.sequence(F.lit(0), F.lit(SKETCHES - 1)), lambda k: F.xxhash64(k, F.get("sketches", k), F.get("sketches", (k + 1) % SKETCHES)))
-    groups = heads.where("size > 0").select("doc_id", "size", F.explode(F.concat(one, two)).alias("group"))
-    mine = F.struct("doc_id", "size")
-    firsts = groups.groupBy("group").agg(F.min(mine).alias("a"), F.min(F.struct(F.xxhash64("doc_id").alias("h"), mine.alias("d"))).alias("b"), F.count("*").alias("n"))
-    firsts = firsts.where("n > 1").select("group", F.explode(F.array("a", "b.d")).alias("first"))
-    pairs = groups.join(firsts, "group").where("doc_id != first.doc_id").where(F.least("size", "first.size") >= SIMILAR * F.greatest("size", "first.size"))
-    return pairs.select(F.least("doc_id", "first.doc_id").alias("one"), F.greatest("doc_id", "first.doc_id").alias("two")).distinct()
+    numbers = F.sequence(F.lit(0), F.lit(SKETCHES - 1))
+    one = F.transform(numbers, lambda k: F.xxhash64(k, F.get("sketches", k)))
+    two = F.transform(numbers, lambda k: F.xxhash64(k, F.get("sketches", k), F.get("sketches", (k + 1) % SKETCHES)))
+    groups = heads.where("size > 0").select("doc_id", F.explode(F.concat(one, two)).alias("group"))
+    firsts = groups.groupBy("group").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
+    pairs = groups.join(firsts, "group").select("doc_id", F.explode(F.array("a", "b")).alias("first")).where("doc_id != first")
+    pairs = pairs.select(F.least("doc_id", "first").alias("one"), F.greatest("doc_id", "first").alias("two")).distinct()
+    sizes = heads.select("doc_id", "size")
+    sized = pairs.join(sizes.toDF("one", "a"), "one").join(sizes.toDF("two", "b"), "two")
+    return sized.where(F.least("a", "b") >= SIMILAR * F.greatest("a", "b")).select("one", "two")
+
+
+def membership_bits(ids: DataFrame, column: str) -> np.ndarray:
+    """A bit map of fixed size that is set for all these ids, and for few others while they are fewer than its bits."""
+    number = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)) + 1
+    rows = ids.select(F.bitmap_bucket_number(number).alias("bucket"), F.bitmap_bit_position(number).alias("bit"))
+    out = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for row in rows.groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator():
+        out[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return out.ravel()
 
 
 def linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose texts align well enough."""
+    asked = membership_bits(pairs.select(F.explode(F.array("one", "two")).alias("doc_id")), "doc_id")
 
     def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in text_slices(whole):
+            bit = whole.column("bit").to_numpy()
+            for batch in text_slices(whole.filter(pa.array((asked[bit >> 3] >> (bit & 7) & 1).astype(bool)))):
                 values, ends = shingles(batch.column("text"))
                 short = values.astype(np.uint32)
                 raw = pa.LargeBinaryArray.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(ends * 4), pa.py_buffer(short)])
@@ -186,8 +201,8 @@ def linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             good = [aligned_share(read("a", k), read("b", k), SIMILAR) >= SIMILAR for k in range(batch.num_rows)]
             yield batch.select(["one", "two"]).filter(pa.array(good, pa.bool_()))
 
-    asked = pairs.select(F.explode(F.array("one", "two")).alias("doc_id")).distinct()
-    texts = stored(docs.join(asked, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(spell, "doc_id long, spelled binary"), "spelled")
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit")
+    texts = stored(docs.where("doc_id IS NOT NULL").select("doc_id", "text", bit).mapInArrow(spell, "doc_id long, spelled binary"), "spelled")
     both = pairs.join(texts.toDF("one", "a"), "one").join(texts.toDF("two", "b"), "two")
     return both.select("one", "two", "a", "b").mapInArrow(align, "one long, two long")
 
