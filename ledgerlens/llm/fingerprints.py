@@ -1,6 +1,6 @@
 """Document fingerprints that tell how much two texts differ: invertible Bloom lookup sketches.
 
-A text's paragraphs (lines, cut at sentence ends) are hashed into the cells of a
+A text's paragraphs (lines, long ones cut at a sentence end) are hashed into the cells of a
 small table, three cells each. Subtracting two tables leaves the paragraphs that
 only one text holds, and peeling recovers their digests one cell after another.
 Where a table is too small for the difference, the pair is tried again with
@@ -17,12 +17,13 @@ from ledgerlens.sources.tables import read_table, table_path
 
 ROWS, CELLS = 3, 8
 EMPTY = "struct(0 AS n, 0L AS digest, 0 AS proof)"
-PARAGRAPH_ENDS = r"\n+|(?<=[.!?])\s+"
+#: A line, or of a long one the first 150 characters and all up to the sentence's end. Every quantifier is possessive, so matching takes linear time.
+PARAGRAPH = r"[^\n]{1,150}+[^\n.!?]*+[.!?]*+"
 
 
 def paragraph_digests(text: Column) -> Column:
     """Distinct 64-bit digests of a text's paragraphs; none for null."""
-    parts = F.filter(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_ENDS), lambda p: p != "")
+    parts = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), 0)
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
@@ -62,25 +63,27 @@ def written(cells: str) -> str:
 
 
 def likeness(pairs: DataFrame) -> DataFrame:
-    """The share of common paragraphs, from 0 to 1, for rows of key, one and two (arrays of digests); two empty texts are alike."""
-    sizes = pairs.select("key", (F.size("one") + F.size("two")).alias("both"))
-    work, level, done = pairs.select("key", "one", "two"), 0, None
+    """The share of common paragraphs, from 0 to 1; two empty texts are alike.
+
+    `pairs` has key, the digests one and two, and cells, the difference of their sketches.
+    """
+    pairs = pairs.withColumn("both", F.size("one") + F.size("two"))
+    work, level, done = pairs, 0, None
     while True:
-        tried = work.withColumn("got", F.expr(peeled(difference(sketch("one"), sketch("two")))))
-        tried = tried.select("key", F.when(F.col("got.whole"), F.col("got.found")).alias("found"), *[F.when(~F.col("got.whole"), F.col(c)).alias(c) for c in ("one", "two")])
+        tried = work.withColumn("got", F.expr(peeled("cells")))
+        tried = tried.select("key", "both", F.when(F.col("got.whole"), F.col("got.found")).alias("found"), *[F.when(~F.col("got.whole"), F.col(c)).alias(c) for c in ("one", "two")])
         tried = stored(tried, "sketch-attempts")
-        solved = tried.where("found IS NOT NULL").select("key", "found")
+        solved = tried.where("found IS NOT NULL").select("key", "both", "found")
         done = solved if done is None else done.unionByName(solved)
         failed = tried.where("found IS NULL")
         if failed.isEmpty():
             break
         # The next three bits of a digest choose its table.
         part = lambda c: F.expr(f"filter({c}, x -> (shiftright(x, {3 * (ROWS + level)}) & 7) = part)").alias(c)
-        work = failed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(7)))).select("key", part("one"), part("two")).where("size(one) + size(two) > 0")
+        work = failed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(7)))).select("key", "both", part("one"), part("two")).where("size(one) + size(two) > 0")
+        work = work.withColumn("cells", F.expr(difference(sketch("one"), sketch("two"))))
         level += 1
-    apart = done.groupBy("key").agg(F.sum("found").alias("apart"))
-    # Pairs whose parts were all empty can't occur: a failed pair has digests.
-    return sizes.join(apart, "key").select("key", F.when(F.col("both") == 0, 1.0).otherwise((F.col("both") - F.col("apart")) / (F.col("both") + F.col("apart"))).alias("likeness"))
+    return done.groupBy("key").agg(F.first("both").alias("both"), F.sum("found").alias("apart")).select("key", F.when(F.col("both") == 0, 1.0).otherwise((F.col("both") - F.col("apart")) / (F.col("both") + F.col("apart"))).alias("likeness"))
 
 
 def with_next(rows: DataFrame, column: str) -> DataFrame:
@@ -118,12 +121,15 @@ def fingerprints_and_edits(docs: DataFrame) -> DataFrame:
     edited = F.concat(F.substring("text", F.lit(1), n - cut), F.substring("next_text", F.lit(1), cut))
     rows = with_next(texts, "text").select("doc_id", "part", n.cast("long").alias("n_chars"), "text", edited.alias("edited"))
     rows = stored(rows.select("doc_id", "part", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"), paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("edited")).alias("changed")), "digests")
+    sketched = lambda c: F.struct(F.col(c).alias("digests"), F.expr(sketch(c)).alias("cells"))
+    rows = stored(rows.withColumn("own", sketched("own")).withColumn("changed", sketched("changed")), "sketches")
     sides = F.explode(F.array(F.struct(F.lit("edited").alias("kind"), F.col("changed").alias("two")), F.struct(F.lit("next").alias("kind"), F.col("next_own").alias("two"))))
-    pairs = with_next(rows, "own").select("doc_id", F.col("own").alias("one"), sides.alias("side"))
-    shares = likeness(stored(pairs.select(F.struct("doc_id", "side.kind").alias("key"), "one", "side.two"), "digest-pairs"))
+    pairs = with_next(rows.drop("n_chars", "edited_sha256"), "own").select("doc_id", "own", sides.alias("side"))
+    pairs = pairs.select(F.struct("doc_id", "side.kind").alias("key"), F.col("own.digests").alias("one"), F.col("side.two.digests").alias("two"), F.expr(difference("own.cells", "side.two.cells")).alias("cells"))
+    shares = likeness(pairs)
     side = lambda kind: F.max(F.when(F.col("key.kind") == kind, F.col("likeness"))).alias(f"near_{kind}")
     shares = shares.groupBy(F.col("key.doc_id").alias("doc_id")).agg(side("edited"), side("next"))
-    prints = rows.select("doc_id", "n_chars", "edited_sha256", F.expr(written(sketch("own"))).alias("fingerprint"), F.expr(written(sketch("changed"))).alias("edited_fingerprint"))
+    prints = rows.select("doc_id", "n_chars", "edited_sha256", F.expr(written("own.cells")).alias("fingerprint"), F.expr(written("changed.cells")).alias("edited_fingerprint"))
     return prints.join(shares, "doc_id")
 
 

@@ -7,7 +7,7 @@ from ledgerlens.llm import fingerprints
 
 
 def paragraphs(text):
-    return {p for p in re.split(r"\n+|(?<=[.!?])\s+", text) if p}
+    return set(re.findall(r"[^\n]{1,150}+[^\n.!?]*+[.!?]*+", text))
 
 
 def share(a, b):
