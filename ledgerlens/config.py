@@ -197,5 +197,5 @@ class ModelConfig:
     max_depth: int = 12
     gbt_iter: int = 100
     gbt_depth: int = 3
-    gbt_step: float = 0.1
+    gbt_step: float = 0.05  # MLlib fits later trees to twice the residual, so this learns at a rate of 0.1
     extra: dict = field(default_factory=dict)

@@ -7,20 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.plans.ledger import LEDGER_TABLE, raw_ledger
 from ledgerlens.plans.sqlparts import with_cleaned
 from ledgerlens.session import work_path
-from ledgerlens.sources.tables import read_table
-from ledgerlens.streaming.ledger_stream import latest_activity, ledger_stream, run_customer_activity, run_ledger_ingest
+from ledgerlens.sources.tables import table_path
+from ledgerlens.streaming.ledger_stream import latest_activity, ledger_stream, run_customer_activity, run_ledger_ingest, stored_ledger
 
 
 def _source(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = raw_ledger(spark, data_dir).schema
-    return ledger_stream(spark, data_dir, schema, pattern=f"{LEDGER_TABLE}.parquet")
+    # As a pattern, the path may be one file or a folder of part files; a plain path must be a folder.
+    return ledger_stream(spark, table_path(data_dir, LEDGER_TABLE)[:-1] + "[t]", schema)
 
 
 def stream_ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the ledger through cleaning and de-duplication into an append-only cleaned table."""
+    """Stream the ledger through cleaning and de-duplication into a cleaned table."""
     out = work_path(spark, "stream_cleaned")
     run_ledger_ingest(_source(spark, data_dir), out, out + "_checkpoint")
-    return read_table(spark, out)
+    return stored_ledger(spark, out)
 
 
 def stream_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:

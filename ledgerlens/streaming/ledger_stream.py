@@ -1,17 +1,16 @@
-"""Streaming ingest of ledger extracts: clean, drop repeats, append exactly once, keep customer state.
+"""Streaming ingest of ledger extracts: clean, drop repeats, store exactly once, keep customer state.
 
-Rows arrive in extract_ts order. Every copy of a repeated row carries the
-same extract_ts, so de-duplication over all columns with a watermark on
-extract_ts is exact while keeping state bounded to the watermark delay.
-The file sink and the checkpoint together make a restart resume without
-losing or repeating a row.
+Each batch drops the rows that it or an earlier batch already holds, however
+late they arrive. All copies of a row carry the same extract_ts, so only stored
+rows of the batch's own extract times are compared. A batch writes its own folder,
+and a replay after a stop overwrites it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerlens.config import CUSTOMER_KEY
 from ledgerlens.operators.cleaning import prepare_ledger_rows
@@ -27,36 +26,39 @@ def ledger_stream(spark: SparkSession, source_dir: str, schema: StructType, patt
     )
 
 
-def cleaned_stream(raw: DataFrame, delay: str = "120 days") -> DataFrame:
-    """Row-wise cleaning, then drop rows equal to any row seen within the watermark delay."""
-    rows = prepare_ledger_rows(raw)
-    # Watermarks need a zoned timestamp; the arrival column is a function of
-    # extract_ts, so copies still agree on it.
-    timed = rows.withColumn("_arrival", F.col("extract_ts").cast("timestamp"))
-    return timed.withWatermark("_arrival", delay).dropDuplicates().drop("_arrival")
-
-
-def run_ledger_ingest(raw: DataFrame, sink: str, checkpoint: str, delay: str = "120 days") -> None:
-    """Append cleaned, de-duplicated rows to a Parquet table; processes what is available, then stops."""
-    q = (
-        cleaned_stream(raw, delay)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+def new_rows(batch: DataFrame, batch_id: int, stored: str) -> DataFrame:
+    """Cleaned distinct rows of a batch that no earlier batch stored."""
+    rows = prepare_ledger_rows(batch)
+    if not batch_id:
+        return rows.distinct()
+    first, last = batch.agg(F.min("extract_ts"), F.max("extract_ts")).first()
+    earlier = batch.sparkSession.read.schema(StructType([*rows.schema, StructField("batch_id", LongType())])).parquet(stored)
+    moment = lambda value: F.lit(value).cast(batch.schema["extract_ts"].dataType)
+    same_time = F.col("extract_ts").between(moment(first), moment(last))
+    return rows.subtract(earlier.where((F.col("batch_id") < batch_id) & same_time).select(rows.columns))
+
+
+def run_ledger_ingest(raw: DataFrame, sink: str, checkpoint: str) -> None:
+    """Store new cleaned rows of every batch under batch_id=N; processes what is available, then stops."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new_rows(batch, batch_id, sink).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def customer_activity_updates(clean: DataFrame) -> DataFrame:
-    """Running per-customer spend aggregates over the cleaned stream."""
+def stored_ledger(spark: SparkSession, sink: str) -> DataFrame:
+    """All rows that the ingest has stored."""
+    return spark.read.parquet(sink).drop("batch_id")
+
+
+def customer_activity(clean: DataFrame) -> DataFrame:
+    """Spend aggregates per customer."""
     return (
         clean.where(F.col(CUSTOMER_KEY).isNotNull())
         .groupBy(CUSTOMER_KEY)
         .agg(
-            F.coalesce(F.sum("amount"), F.lit(0.0)).cast("double").alias("total_spend"),
+            F.sum("amount").alias("total_spend"),
             F.count("amount").alias("txn_count"),
             F.min("txn_date").alias("first_txn_date"),
             F.max("txn_date").alias("last_txn_date"),
@@ -64,31 +66,22 @@ def customer_activity_updates(clean: DataFrame) -> DataFrame:
     )
 
 
-def run_customer_activity(raw: DataFrame, sink: str, checkpoint: str, delay: str = "120 days") -> None:
-    """Keep per-customer state in the checkpoint; each batch writes its changed customers under batch_id=N.
-
-    A replayed batch overwrites its own folder, so output stays exactly once.
-    Readers take each customer's row from the highest batch (latest_activity).
-    """
-    updates = customer_activity_updates(cleaned_stream(raw, delay))
+def run_customer_activity(raw: DataFrame, sink: str, checkpoint: str) -> None:
+    """Store every batch's new rows and their aggregates per customer."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-
-    q = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+        rows = f"{sink}/rows/batch_id={batch_id}"
+        new_rows(batch, batch_id, f"{sink}/rows").write.mode("overwrite").parquet(rows)
+        customer_activity(batch.sparkSession.read.parquet(rows)).write.mode("overwrite").parquet(f"{sink}/activity/batch_id={batch_id}")
 
+    raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def latest_activity(spark: SparkSession, sink: str) -> DataFrame:
-    """Current state per customer: the row written by the latest batch that touched it."""
-    hist = spark.read.parquet(sink)
-    cols = ["total_spend", "txn_count", "first_txn_date", "last_txn_date"]
-    latest = hist.groupBy(CUSTOMER_KEY).agg(F.max_by(F.struct(*cols), "batch_id").alias("s"))
-    return latest.select(CUSTOMER_KEY, *[F.col(f"s.{c}").alias(c) for c in cols])
+    """Current state per customer: the aggregates of all batches merged."""
+    return spark.read.parquet(f"{sink}/activity").groupBy(CUSTOMER_KEY).agg(
+        F.coalesce(F.sum("total_spend"), F.lit(0.0)).cast("double").alias("total_spend"),
+        F.sum("txn_count").alias("txn_count"),
+        F.min("first_txn_date").alias("first_txn_date"),
+        F.max("last_txn_date").alias("last_txn_date"),
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.cleaning import clean_ledger
-from ledgerlens.streaming.ledger_stream import latest_activity, ledger_stream, run_customer_activity, run_ledger_ingest
+from ledgerlens.streaming.ledger_stream import latest_activity, ledger_stream, run_customer_activity, run_ledger_ingest, stored_ledger
 
 
 def _rows(df):
@@ -13,11 +13,11 @@ def _rows(df):
 
 def test_stream_matches_batch_across_batches_and_restart(spark, sf001, tmp_path):
     raw = spark.read.parquet(os.path.join(sf001, "card_ledger.parquet"))
-    # Split the extract into three arrival-ordered files, then deliver the
-    # first file a second time so every one of its rows arrives again.
+    # Split the extract by arrival into three files and deliver the newest one
+    # first, more than a year ahead; one file comes a second time.
     ordered = raw.withColumn("_part", F.ntile(3).over(Window.orderBy("extract_ts")))
     src = tmp_path / "src"
-    for i in (1, 2, 3):
+    for i in (3, 1, 2):
         ordered.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(str(src / f"part{i}"))
     files = sorted(str(p) for p in src.rglob("*.parquet"))
     flat = tmp_path / "flat"
@@ -30,7 +30,7 @@ def test_stream_matches_batch_across_batches_and_restart(spark, sf001, tmp_path)
     stream = ledger_stream(spark, str(flat), raw.schema, files_per_batch=1)
     run_ledger_ingest(stream, sink, ckpt)
     run_ledger_ingest(ledger_stream(spark, str(flat), raw.schema, files_per_batch=1), sink, ckpt)
-    got = spark.read.parquet(sink)
+    got = stored_ledger(spark, sink)
     assert _rows(got) == _rows(clean_ledger(raw))
 
     asink, ackpt = str(tmp_path / "asink"), str(tmp_path / "ackpt")
