@@ -183,8 +183,6 @@ class SegmentationConfig:
     n_init: int = 20
     max_iter: int = 300
     seed: int = 42
-    anchors_per_pass: int = 10000
-    max_anchors: int | None = None
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.config import CleaningConfig
@@ -102,43 +102,19 @@ def format_dates(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.withColumns({f"{c}_normal": iso_date_text(c) for c in cols if c in df.columns})
 
 
-def postcode_prefix(c: Column | str, n: int = 2) -> Column:
-    """The first n characters of a postcode as text; shorter codes stay whole."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.substring(col.cast("string"), 1, n)
-
-
-def dummy_levels(df: DataFrame, col: str, drop_first: bool = True, max_levels: int = 10000) -> list[str]:
-    """Sorted distinct non-NULL levels of a column, capped to keep the encoding bounded."""
-    levels = [
-        r[0]
-        for r in df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col).limit(max_levels + 1).collect()
-    ]
-    if len(levels) > max_levels:
-        raise ValueError(f"{col} has more than {max_levels} levels; refusing to encode")
-    return levels[1:] if drop_first else levels
-
-
 def dummy_encode_long(df: DataFrame, key: str, col: str, drop_first: bool = True) -> DataFrame:
     """Indicator per remaining level in long form: (key, level, flag); NULL gives 0 everywhere.
 
-    Levels come from a bounded distinct and are attached as a literal array,
-    so every row is expanded locally without a join.
+    The sorted levels reach the rows as one array, a scalar subquery, so every
+    row is expanded where it is, without a join.
     """
-    levels = dummy_levels(df, col, drop_first)
-    arr = F.array(*[F.lit(v) for v in levels]) if levels else F.array().cast("array<string>")
-    return df.select(key, F.col(col).alias("_v"), F.explode(arr).alias("level")).select(
+    levels = F.array_sort(F.collect_set(F.col(col).cast("string")))
+    levels = df.agg((F.slice(levels, 2, F.greatest(F.size(levels), F.lit(1))) if drop_first else levels).alias("levels")).scalar()
+    return df.select(key, F.col(col).cast("string").alias("_v"), F.explode(levels).alias("level")).select(
         key, "level", F.coalesce((F.col("_v") == F.col("level")).cast("int"), F.lit(0)).alias("flag")
     )
 
 
-def dummy_encode(df: DataFrame, col: str, drop_first: bool = True) -> DataFrame:
-    """Replace a column by <col>_<level> 0/1 columns, one per level (the first sorted dropped)."""
-    levels = dummy_levels(df, col, drop_first)
-    cols = {f"{col}_{v}": F.coalesce((F.col(col) == F.lit(v)).cast("int"), F.lit(0)) for v in levels}
-    return df.withColumns(cols).drop(col)
-
-
 def tidy_columns(df: DataFrame, categorical: Sequence[str]) -> DataFrame:
     """Drop columns with no non-NULL value and standardise the listed category columns.
 

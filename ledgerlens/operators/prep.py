@@ -205,13 +205,9 @@ def fit_standardize(df: DataFrame, cols: Sequence[str]) -> StandardizeModel:
     return StandardizeModel(inputCols=list(cols), a=[_nan(row[f"m_{c}"]) for c in cols], b=[_nan(row[f"s_{c}"]) for c in cols])
 
 
-def fit_levels(df: DataFrame, col: str, drop_last: bool = False, max_levels: int = 10000) -> IndicatorModel:
-    """Learn the sorted distinct non-NULL levels of a category column (bounded)."""
-    levels = [
-        r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col).limit(max_levels + 1).collect()
-    ]
-    if len(levels) > max_levels:
-        raise ValueError(f"{col} has more than {max_levels} levels")
+def fit_levels(df: DataFrame, col: str, drop_last: bool = False) -> IndicatorModel:
+    """Learn the sorted distinct non-NULL levels of a category column; the model adds a column for each."""
+    levels = [r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col).collect()]
     return IndicatorModel(inputCol=col, levels=[str(v) for v in levels], dropLevels=[str(levels[-1])] if drop_last and levels else [])
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import clip, equal_width_bin
@@ -95,7 +95,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], percentiles: Sequence[f
     Moments come from one grouped aggregate; the exact percentiles from
     bounded histogram passes shared by all columns.
     """
-    long = _long(df, cols).where(F.col("value").isNotNull())
+    long = _long(df, cols)
     names = [f"p{int(round(p * 100))}" for p in percentiles]
     agg = long.groupBy("column_name").agg(
         F.count("value").alias("n"),
@@ -226,7 +226,7 @@ def sentinel_counts(df: DataFrame, checks: dict[str, Column]) -> DataFrame:
 def quantile_summary(df: DataFrame, measures: dict[str, str], percentiles: Sequence[float]) -> DataFrame:
     """n, mean and exact interpolated percentiles per named measure (alias -> source column)."""
     sel = df.select(*[F.col(src).cast("double").alias(name) for name, src in measures.items()])
-    long = sel.unpivot([], list(measures), "measure", "value").where(F.col("value").isNotNull())
+    long = sel.unpivot([], list(measures), "measure", "value")
     names = [f"p{int(round(p * 100))}" for p in percentiles]
     agg = long.groupBy("measure").agg(F.count("value").alias("n"), F.avg("value").alias("mean"))
     q = column_quantiles(sel, list(measures), list(percentiles))
@@ -234,8 +234,3 @@ def quantile_summary(df: DataFrame, measures: dict[str, str], percentiles: Seque
         [(m, *q[m]) for m in measures], "measure string, " + ", ".join(f"{nm} double" for nm in names)
     )
     return agg.join(F.broadcast(qdf), "measure").select("measure", "n", "mean", *names)
-
-
-def spine(spark: SparkSession, n: int) -> DataFrame:
-    """Rows 1..n as an int column `i`."""
-    return spark.range(1, n + 1).select(F.col("id").cast("int").alias("i"))

@@ -40,13 +40,12 @@ def _histogram(weighted: DataFrame, lo: float, hi: float, bins: int) -> list:
     )
 
 
-def kth_largest(df: DataFrame, col: str, k: int, bins: int = 4096, max_passes: int = 40) -> KthLargest:
+def kth_largest(df: DataFrame, col: str, k: int, bins: int = 4096) -> KthLargest:
     """Exact k-th largest non-NULL value of a column (counting repeats), k >= 1.
 
     Values are first collapsed to (value, weight) pairs map-side. Each pass
-    histograms the interval that still holds the k-th value; the pass ends
-    when that bin holds a single distinct value. A bin that stays wide after
-    `max_passes` is resolved by a window over its few distinct values.
+    histograms the interval that still holds the k-th value, until that
+    interval holds a single distinct value.
     """
     weighted = (
         df.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("w"))
@@ -58,9 +57,7 @@ def kth_largest(df: DataFrame, col: str, k: int, bins: int = 4096, max_passes: i
         if k < 1 or total < k:
             return KthLargest(None, int(total), 0.0)
         above_n, above_s = 0, 0.0
-        for _ in range(max_passes):
-            if lo == hi:
-                return KthLargest(lo, above_n, above_s)
+        while lo != hi:
             rows = sorted(_histogram(weighted, lo, hi, bins), key=lambda r: r["b"], reverse=True)
             for r in rows:
                 if above_n + r["n"] >= k:
@@ -68,13 +65,7 @@ def kth_largest(df: DataFrame, col: str, k: int, bins: int = 4096, max_passes: i
                     break
                 above_n += r["n"]
                 above_s += r["s"]
-        # Few distinct values remain in [lo, hi]: rank them directly.
-        rest = weighted.where(F.col("v").between(lo, hi))
-        w = Window.orderBy(F.desc("v"))
-        ranked = rest.withColumn("cum", F.sum("w").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        hit = ranked.where(F.col("cum") >= F.lit(k - above_n)).orderBy("cum").first()
-        above = rest.where(F.col("v") > F.lit(hit["v"])).agg(F.sum("w"), F.sum(F.col("v") * F.col("w"))).first()
-        return KthLargest(hit["v"], above_n + int(above[0] or 0), above_s + float(above[1] or 0.0))
+        return KthLargest(lo, above_n, above_s)
     finally:
         weighted.unpersist()
 
@@ -159,7 +150,7 @@ def hash_rank_split(
     )
 
 
-def order_statistics(df: DataFrame, col: str, ks: list[int], bins: int = 4096, max_passes: int = 40) -> dict[int, float]:
+def order_statistics(df: DataFrame, col: str, ks: list[int], bins: int = 4096) -> dict[int, float]:
     """Exact k-th smallest non-NULL values (1-based, repeats counted) for several k at once.
 
     Like `kth_largest`, but every pass histograms the open interval of each
@@ -176,7 +167,7 @@ def order_statistics(df: DataFrame, col: str, ks: list[int], bins: int = 4096, m
         total = stats[0] or 0
         targets = {k: [stats[1], stats[2], 0] for k in set(ks) if 1 <= k <= total}  # lo, hi, count below lo
         found: dict[int, float] = {}
-        for _ in range(max_passes):
+        while True:
             open_ = {k: t for k, t in targets.items() if k not in found}
             for k, (lo, hi, _) in list(open_.items()):
                 if lo == hi:
@@ -205,13 +196,6 @@ def order_statistics(df: DataFrame, col: str, ks: list[int], bins: int = 4096, m
                         targets[k] = [r["blo"], r["bhi"], acc]
                         break
                     acc += r["n"]
-        for k, (lo, hi, below) in targets.items():
-            if k in found:
-                continue
-            rest = weighted.where(F.col("v").between(lo, hi))
-            w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-            hit = rest.withColumn("cum", F.sum("w").over(w)).where(F.col("cum") >= F.lit(k - below)).orderBy("cum").first()
-            found[k] = hit["v"]
         return found
     finally:
         weighted.unpersist()
@@ -234,7 +218,7 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list[float |
 
 
 def grouped_quantiles(
-    long: DataFrame, group: str, value: str, probs: list[float], bins: int = 1024, max_passes: int = 40
+    long: DataFrame, group: str, value: str, probs: list[float], bins: int = 1024
 ) -> dict:
     """Exact interpolated quantiles (positions q * (n - 1)) of `value` within each `group`.
 
@@ -262,7 +246,7 @@ def grouped_quantiles(
                     state[(g, k)] = [r["lo"], r["hi"], 0]
         found: dict = {}
         gtype = long.schema[group].dataType.simpleString()
-        for _ in range(max_passes):
+        while True:
             for key, (lo, hi, _) in state.items():
                 if key not in found and lo == hi:
                     found[key] = lo
@@ -292,13 +276,6 @@ def grouped_quantiles(
                         state[key] = [r["blo"], r["bhi"], acc]
                         break
                     acc += r["n"]
-        for key, (lo, hi, below) in state.items():
-            if key in found:
-                continue
-            rest = weighted.where((F.col("g") == F.lit(key[0])) & F.col("v").between(lo, hi))
-            w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-            hit = rest.withColumn("cum", F.sum("w").over(w)).where(F.col("cum") >= F.lit(key[1] - below)).orderBy("cum").first()
-            found[key] = hit["v"]
         out: dict = {}
         for g, r in stats.items():
             n = int(r["n"])

@@ -55,13 +55,13 @@ def _norm(v):
     return v
 
 
-def _close(a, b):
+def _close(a, b, within=1e-7):
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, bool) or isinstance(b, bool):
         return bool(a) == bool(b)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
-        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-7)
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=within)
     return str(a) == str(b)
 
 
@@ -69,11 +69,11 @@ def _key(row):
     return tuple((x is None, round(x, 4) if isinstance(x, float) else str(x)) for x in row)
 
 
-def assert_same_rows(sdf, expected: pd.DataFrame):
-    """Spark rows equal the expected rows as multisets, numbers to a relative 1e-7."""
+def assert_same_rows(sdf, expected: pd.DataFrame, within: dict[str, float] | None = None):
+    """Spark rows equal the expected rows as multisets, numbers to a relative 1e-7 or to their column's bound in `within`."""
     cols = sdf.columns
     got = sorted((tuple(_norm(x) for x in r) for r in sdf.collect()), key=_key)
     want = sorted((tuple(_norm(x) for x in r) for r in expected[cols].itertuples(index=False)), key=_key)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert all(_close(a, b) for a, b in zip(g, w)), f"{g} != {w}"
+        assert all(_close(a, b, (within or {}).get(c, 1e-7)) for c, a, b in zip(cols, g, w)), f"{g} != {w}"

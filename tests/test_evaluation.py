@@ -60,10 +60,6 @@ def test_silhouette_four_points(spark):
     rows = [(1, "m", 0, 0.0, 0.0), (2, "m", 0, 1.0, 0.0), (3, "m", 1, 4.0, 0.0), (4, "m", 1, 6.0, 0.0)]
     df = spark.createDataFrame(rows, "customer_id_mask long, method string, segment int, pc1 double, pc2 double")
     assert silhouette(df).first()["silhouette"] == pytest.approx(0.653734, abs=1e-6)
-    # Scored one point per pass it is still exact.
-    assert silhouette(df, anchors_per_pass=1).first()["silhouette"] == pytest.approx(0.653734, abs=1e-6)
-    # Estimated from the first buckets it is a mean of exact per-point scores.
-    assert silhouette(df, anchors_per_pass=1, max_anchors=2).first()["silhouette"] is not None
 
 
 def _brute_silhouette(xy, labs):
@@ -82,7 +78,7 @@ def _brute_silhouette(xy, labs):
     return total / n
 
 
-def test_silhouette_multi_pass_matches_brute_force(spark):
+def test_silhouette_of_small_segments_matches_brute_force(spark):
     rng = random.Random(7)
     rows, truth = [], {}
     for method, k in (("two", 2), ("three", 3), ("one", 1)):
@@ -96,12 +92,22 @@ def test_silhouette_multi_pass_matches_brute_force(spark):
         rows += [(keys[i], method, labs[i], xy[i][0], xy[i][1]) for i in range(44)]
         truth[method] = _brute_silhouette(xy, labs)
     df = spark.createDataFrame(rows, "customer_id_mask long, method string, segment int, pc1 double, pc2 double")
-    got = {r["method"]: r for r in silhouette(df, anchors_per_pass=7).collect()}
+    got = {r["method"]: r for r in silhouette(df).collect()}
     for method in ("two", "three", "one"):
-        assert got[method]["silhouette"] == pytest.approx(truth[method], abs=1e-9)
+        # Segments beyond some twenty points are summarised by cells.
+        assert got[method]["silhouette"] == pytest.approx(truth[method], abs=1e-9 if method == "three" else 0.01)
         assert got[method]["n"] == 44
 
 
+def test_silhouette_of_skewed_segments_stays_close(spark):
+    rng = random.Random(3)
+    # Made-up heavy-tailed maps with a far outlier and many copies of one point.
+    xy = [(rng.lognormvariate(0, 1.5), rng.gauss(0, 1) * rng.lognormvariate(0, 1)) for _ in range(700)] + [(500.0, -90.0)] + [(0.1, 0.1)] * 200
+    labs = [0 if x < 1 else 1 if x < 4 else 2 for x, _ in xy]
+    df = spark.createDataFrame([("m", s, *p) for p, s in zip(xy, labs)], "method string, segment int, pc1 double, pc2 double")
+    assert silhouette(df).first()["silhouette"] == pytest.approx(_brute_silhouette(xy, labs), abs=0.01)
+
+
 def test_adjusted_rand_index_examples(spark):
     rows = [(i, "kmeans", s) for i, s in enumerate([0, 0, 1, 1])]
     rows += [(i, "same", s) for i, s in enumerate([1, 1, 0, 0])]
