@@ -245,9 +245,12 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """Keep of each class of near copies the document with the smallest doc_id, with all its columns."""
-    kept = near_copy_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep of each class of near copies the document with the smallest doc_id, with all its columns.
+
+    Rows without a doc_id stay: nothing tells which of them would be the first.
+    """
+    dropped = near_copy_classes(docs).groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("class_id")).alias("first")).where("NOT first")
+    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
