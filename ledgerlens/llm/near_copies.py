@@ -177,7 +177,7 @@ def membership_bits(ids: DataFrame, column: str) -> np.ndarray:
     number = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)) + 1
     rows = ids.select(F.bitmap_bucket_number(number).alias("bucket"), F.bitmap_bit_position(number).alias("bit"))
     out = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
-    for row in rows.groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator():
+    for row in rows.groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():  # 8 MB at most
         out[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
     return out.ravel()
 
