@@ -3,10 +3,12 @@
 A document is its sequence of overlapping five-word runs (shingles), each
 labelled with how often it occurred before. Every sketch holds the few smallest
 labelled shingles under one hash, in text order, so documents share a sketch when
-they agree in content and order. Documents with a common sketch are compared
-with the first ones of that group, not all with all, and an alignment decides:
-aligned shingles over all shingles must reach the threshold. Linked documents form
-one class.
+they agree in content and order. An alignment decides on a pair: aligned shingles
+over all shingles must reach the threshold. Linked documents form one class.
+
+Documents with a common sketch are first compared with two of that group, which
+settles most groups. Where a group still holds several classes, all pairs of
+documents from different classes are compared, in cells of bounded size.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from ledgerlens.sources.tables import read_table, table_path
 WORDS, SKETCHES, HELD, SIMILAR = 5, 16, 3, 0.8
 #: Bits of the filter that keeps texts in no pair from being moved (8 MB).
 FILTER_BITS = 1 << 26
+#: Shingles in a block of a group's texts; two blocks are compared in one task.
+BLOCK = 1 << 16
 ODD = 0x9E3779B97F4A7C15
 
 
@@ -155,7 +159,7 @@ def sketch_table(docs: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(heads: DataFrame) -> DataFrame:
-    """Pairs of documents to compare: each with the smallest and the largest doc_id of every group that shares a sketch, or two sketches in a row.
+    """Pairs of documents to compare first: each with the smallest and the largest doc_id of every group that shares a sketch, or two sketches in a row.
 
     The share of common shingles can't pass the ratio of the sizes, which drops
     pairs of unlike length.
@@ -182,9 +186,9 @@ def membership_bits(ids: DataFrame, column: str) -> np.ndarray:
     return out.ravel()
 
 
-def linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose texts align well enough."""
-    asked = membership_bits(pairs.select(F.explode(F.array("one", "two")).alias("doc_id")), "doc_id")
+def spelled_texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The shingles of these documents' texts, in order, and of few others."""
+    asked = membership_bits(ids, "doc_id")
 
     def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -195,18 +199,85 @@ def linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                 raw = pa.LargeBinaryArray.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(ends * 4), pa.py_buffer(short)])
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), raw.cast(pa.binary())], ["doc_id", "spelled"])
 
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit")
+    return stored(docs.where("doc_id IS NOT NULL").select("doc_id", "text", bit).mapInArrow(spell, "doc_id long, spelled binary"), "spelled")
+
+
+def linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose texts align well enough."""
+
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             read = lambda name, k: np.frombuffer(batch.column(name)[k].as_buffer(), np.uint32)
             good = [aligned_share(read("a", k), read("b", k), SIMILAR) >= SIMILAR for k in range(batch.num_rows)]
             yield batch.select(["one", "two"]).filter(pa.array(good, pa.bool_()))
 
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit")
-    texts = stored(docs.where("doc_id IS NOT NULL").select("doc_id", "text", bit).mapInArrow(spell, "doc_id long, spelled binary"), "spelled")
+    texts = spelled_texts(docs, pairs.select(F.explode(F.array("one", "two")).alias("doc_id")))
     both = pairs.join(texts.toDF("one", "a"), "one").join(texts.toDF("two", "b"), "two")
     return both.select("one", "two", "a", "b").mapInArrow(align, "one long, two long")
 
 
+def open_cells(heads: DataFrame, classes: DataFrame) -> DataFrame:
+    """Deal the groups that hold several classes into cells where any two documents of different classes meet.
+
+    Documents outside a group's largest class (`minor`) are compared with all of the
+    group. They are the left side of a cell, and all documents the right side; both
+    sides are cut into blocks.
+    """
+    members = heads.where("size > 0").join(classes, "doc_id", "left")
+    members = members.select("doc_id", "size", F.coalesce("class_id", "doc_id").alias("class_id"), F.posexplode("sketches").alias("number", "sketch"))
+    sums = members.groupBy("number", "sketch", "class_id").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    largest = F.max(F.struct("n", "class_id", "size")).alias("largest")
+    groups = sums.groupBy("number", "sketch").agg(F.sum("n").alias("n"), F.sum("size").alias("whole"), largest)
+    # Of up to three documents all pairs are compared already.
+    groups = groups.where("n > largest.n AND n > 3").select(
+        "number", "sketch", F.col("largest.class_id").alias("main"), F.ceil(F.col("whole") / BLOCK).alias("rights"), F.ceil((F.col("whole") - F.col("largest.size")) / BLOCK).alias("lefts")
+    )
+    rows = members.join(groups, ["number", "sketch"]).withColumn("minor", F.col("class_id") != F.col("main"))
+    block = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n))
+    every = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    place = lambda left, at, to: F.struct(F.lit(left).alias("is_left"), at.alias("left"), to.alias("right"))
+    rights = F.transform(every("lefts"), lambda k: place(False, k, block("rights")))
+    lefts = F.when(F.col("minor"), F.transform(every("rights"), lambda k: place(True, block("lefts"), k))).otherwise(F.array().cast("array<struct<is_left:boolean,left:bigint,right:bigint>>"))
+    return rows.select("number", "sketch", "doc_id", "class_id", "minor", F.explode(F.concat(rights, lefts)).alias("place")).select("number", "sketch", "doc_id", "class_id", "minor", "place.*")
+
+
+def cell_links(cell: pa.Table) -> pa.Table:
+    """Links between a cell's left and right documents that join different classes."""
+    cell = cell.combine_chunks()
+    ids, known, number = cell["doc_id"].to_numpy(), cell["class_id"].to_numpy().copy(), cell["number"][0].as_py()
+    minor, is_left = (cell[c].to_numpy(zero_copy_only=False) for c in ("minor", "is_left"))
+    own = np.array(cell["sketches"].to_pylist(), np.int64)[:, :number]
+    texts = [np.frombuffer(text.as_buffer(), np.uint32) for text in cell["spelled"]]
+    sizes = np.array([len(text) for text in texts])
+    ends = np.append(0, np.cumsum(sizes))
+    values, codes = np.unique(np.concatenate(texts), return_inverse=True)
+    marked = np.zeros(len(values), bool)
+    links = []
+    for i in np.flatnonzero(is_left):
+        # Documents that share an earlier sketch meet in that group, and two of the left side meet twice.
+        ask = ~is_left & (known != known[i]) & (~minor | (ids > ids[i])) & ~(own == own[i]).any(axis=1)
+        ask &= np.minimum(sizes, sizes[i]) >= SIMILAR * np.maximum(sizes, sizes[i])
+        if not ask.any():
+            continue
+        marked[codes[ends[i] : ends[i + 1]]] = True
+        common = np.add.reduceat(marked[codes], ends[:-1], dtype=np.int64)  # no alignment holds more
+        marked[codes[ends[i] : ends[i + 1]]] = False
+        for j in np.flatnonzero(ask & (common >= SIMILAR * (sizes + sizes[i] - common) - 1e-6)):
+            if known[j] != known[i] and aligned_share(texts[i], texts[j], SIMILAR) >= SIMILAR:
+                links.append((ids[i], ids[j]))
+                known[known == known[j]] = known[i]
+    one, two = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"one": one, "two": two})
+
+
+def links_between_classes(docs: DataFrame, heads: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links that join classes, found by comparing all documents that share a sketch but no class."""
+    cells = stored(open_cells(heads, classes), "cells")
+    texts = spelled_texts(docs, cells.select("doc_id")).join(heads.select("doc_id", "sketches"), "doc_id")
+    return cells.join(texts, "doc_id").groupBy("number", "sketch", "left", "right").applyInArrow(cell_links, "one long, two long")
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest document connected to each linked document, as doc_id and class_id.
 
@@ -238,9 +309,12 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     table = stored(sketch_table(docs), "sketches")
     equal = table.groupBy("digest").agg(F.min("doc_id").alias("head"))
-    heads = table.join(equal, "digest").where("doc_id = head").dropDuplicates(["doc_id"])
-    links = linked(docs, stored(candidate_pairs(heads), "pairs"))
-    classes = components(links).select(F.col("doc_id").alias("head"), "class_id")
+    heads = stored(table.join(equal, "digest").where("doc_id = head").dropDuplicates(["doc_id"]).select("doc_id", "size", "sketches"), "heads")
+    classes = components(linked(docs, stored(candidate_pairs(heads), "pairs")))
+    more = stored(links_between_classes(docs, heads, classes), "more-links")
+    if not more.isEmpty():
+        classes = components(classes.toDF("one", "two").union(more))
+    classes = classes.select(F.col("doc_id").alias("head"), "class_id")
     return table.select("doc_id", "digest").join(equal, "digest").join(classes, "head", "left").select("doc_id", F.coalesce("class_id", "head").alias("class_id"))
 
 

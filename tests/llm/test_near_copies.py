@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -91,3 +92,23 @@ def test_classes_equal_those_of_all_pairs(spark):
     kept = nc.without_near_copies(docs)
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == set(got.values())
     assert nc.near_copy_classes(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("block", [nc.BLOCK, 5000])
+def test_versions_of_one_text_form_one_class(spark, monkeypatch, block):
+    """Every version is like the original only, whose doc_id lies in the middle of theirs."""
+    monkeypatch.setattr(nc, "BLOCK", block)
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    original = [word() for _ in range(200)]
+    texts = []
+    for _ in range(300):
+        version = list(original)
+        for at in rng.sample(range(0, 200, 6), 3):
+            version[at] = word()
+        texts.append(" ".join(version))
+    texts.insert(150, " ".join(original))
+    texts += [" ".join(word() for _ in range(200)) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in nc.near_copy_classes(docs).collect()}
+    assert got == {k: 0 if k <= 300 else k for k in range(len(texts))}
