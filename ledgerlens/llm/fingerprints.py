@@ -1,7 +1,7 @@
 """Document fingerprints that tell how much two texts differ: invertible Bloom lookup sketches.
 
-A text's paragraphs (lines, long ones cut at a sentence end) are hashed into the cells of a
-small table, three cells each. Subtracting two tables leaves the paragraphs that
+A text's paragraphs (its sentences and lines, long ones cut after a word) are hashed
+into the cells of a small table, three cells each. Subtracting two tables leaves the paragraphs that
 only one text holds, and peeling recovers their digests one cell after another.
 Where a table is too small for the difference, the pair is tried again with
 eight tables in its place, each for an eighth of the digests.
@@ -17,13 +17,14 @@ from ledgerlens.sources.tables import read_table, table_path
 
 ROWS, CELLS = 3, 8
 EMPTY = "struct(0 AS n, 0L AS digest, 0 AS proof)"
-#: A line, or of a long one the first 150 characters and all up to the sentence's end. Every quantifier is possessive, so matching takes linear time.
-PARAGRAPH = r"[^\n]{1,150}+[^\n.!?]*+[.!?]*+"
+#: All up to a line's or sentence's end, or 100 characters and at most 50 more of the last word; white space after it is left out.
+#: Every quantifier is possessive, so matching takes linear time.
+PARAGRAPH = r"((?:[^\n.!?]|[.!?](?=\S)){1,100}+[^\s.!?]{0,50}+[.!?]*+|[.!?]++)\s*+"
 
 
 def paragraph_digests(text: Column) -> Column:
     """Distinct 64-bit digests of a text's paragraphs; none for null."""
-    parts = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), 0)
+    parts = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), 1)
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 

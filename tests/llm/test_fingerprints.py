@@ -7,7 +7,7 @@ from ledgerlens.llm import fingerprints
 
 
 def paragraphs(text):
-    return set(re.findall(r"[^\n]{1,150}+[^\n.!?]*+[.!?]*+", text))
+    return set(re.findall(r"((?:[^\n.!?]|[.!?](?=\S)){1,100}+[^\s.!?]{0,50}+[.!?]*+|[.!?]++)\s*+", text, re.ASCII))
 
 
 def share(a, b):
@@ -30,3 +30,17 @@ def test_likeness_equals_that_of_paragraph_sets(spark):
         assert (row["fingerprint"] == row["edited_fingerprint"]) == (paragraphs(text) == paragraphs(edited))
     assert got[14]["fingerprint"] == got[21]["fingerprint"]
     assert fingerprints.fingerprints_and_edits(docs.limit(0)).count() == 0
+
+
+def test_paragraphs_end_with_lines_and_sentences_and_are_never_long():
+    assert paragraphs("One is 1.5. Two!! Three\n\n  four? . five") == {"One is 1.5.", "Two!!", "Three", "four?", ".", "five"}
+    for text in ["word " * 900, "x" * 5000, "a.b" * 900, "." * 9 + "語" * 900]:
+        found = re.findall(fingerprints.PARAGRAPH, text, re.ASCII)
+        assert max(map(len, found)) <= 160 and "".join(found).replace(" ", "") == text.replace(" ", "")
+
+
+def test_three_equal_quarters_are_seen_without_sentence_ends(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(900)) for name in ("left", "right")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in fingerprints.fingerprints_and_edits(docs).collect():
+        assert 0.55 < row["near_edited"] < 0.65 and row["near_next"] == 0
