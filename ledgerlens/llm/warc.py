@@ -46,18 +46,19 @@ def write_warc(pages: DataFrame, path: str, least_bytes: int = 0) -> str:
     Of pages with equal payloads the one with the smallest page_id is a
     response, the others are revisits of it. Payloads shorter than `least_bytes`
     are all responses. A null html is an empty payload and a null url an empty
-    one; other columns are ignored.
+    one; a page without page_id is a response whose record id has no number.
+    Other columns are ignored.
     """
     rows = with_revisits(pages, least_bytes)
     payload = F.encode(F.col("html"), "UTF-8")
     revisit = F.col("refers_to").isNotNull()
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{BREAK}Content-Type: text/html; charset=utf-8{BREAK}Content-Length: "), F.octet_length(payload), F.lit(BLANK))
     block = F.concat(http, F.when(revisit, "").otherwise(F.col("html")))
-    # White space inside a header value would end the header early.
-    url = F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", "%20")
+    # White space inside a header value would end the header early, and the magic would cut the record there.
+    url = F.replace(F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", "%20"), F.lit(MAGIC), F.lit(f"%{ord(MAGIC[0]):X}{MAGIC[1:]}"))
     headers = F.concat(
         F.lit(f"{MAGIC}0{BREAK}WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
-        F.lit(f"{BREAK}WARC-Record-ID: <urn:page:"), F.col("page_id"),
+        F.lit(f"{BREAK}WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.lit(f">{BREAK}WARC-Target-URI: "), url,
         F.lit(f"{BREAK}WARC-Date: 1970-01-01T00:00:00Z{BREAK}WARC-Payload-Digest: sha1:"), base32_sha1(payload),
         F.when(revisit, F.concat(F.lit(f"{BREAK}WARC-Refers-To: <urn:page:"), F.col("refers_to"), F.lit(">"))).otherwise(""),

@@ -45,3 +45,13 @@ def test_short_payloads_stay_responses_and_no_pages_give_no_records(spark, pages
     got = warc.read_warc(spark, warc.write_warc(pages, str(tmp_path / "w"), least_bytes=20)).where("record_type = 'revisit'").collect()
     assert [r["record_id"] for r in got] == ["<urn:page:9>"]
     assert warc.read_warc(spark, warc.write_warc(pages.limit(0), str(tmp_path / "e"))).count() == 0
+
+
+def test_odd_rows_lose_no_later_pages(spark, tmp_path):
+    rows = [(1, "u", "one"), (None, "u", "no id"), (2, "u", "two"), (None, "u", "two"), (3, "http://a.example/WARC/1.0?WARC/1.1", "three"), (4, "u", "four"), (5, "u", "two")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    got = warc.read_warc(spark, warc.write_warc(pages, str(tmp_path / "w"))).collect()
+    name = lambda page_id: f"<urn:page:{'' if page_id is None else page_id}>"
+    assert sorted((r["record_id"], r["payload_bytes"]) for r in got if r["record_type"] == "response") == sorted((name(p), len(html)) for p, _, html in rows[:-1])
+    assert [(r["record_id"], r["refers_to"]) for r in got if r["record_type"] == "revisit"] == [(name(5), name(2))]
+    assert {r["target_uri"] for r in got} == {"u", "http://a.example/%57ARC/1.0?%57ARC/1.1"}
