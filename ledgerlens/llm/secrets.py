@@ -15,6 +15,7 @@ from re import _parser as regex_parser
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,9 @@ BASE_KINDS = ("assign", "access", "hex")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 SEGMENT = 4 << 20
 
+#: Letters outside ASCII that a pattern takes for ASCII ones where it ignores case.
+ALSO = {"\u017f": "s", "\u212a": "k", "\u0130": "i", "\u0131": "i"}
+
 #: A query: any one of these sets must be present as a whole. The empty set asks for nothing.
 Query = frozenset[frozenset[str]]
 ANYTHING: Query = frozenset([frozenset()])
@@ -108,6 +112,8 @@ class SecretScanner:
 
     def postings(self, texts: pa.Array) -> np.ndarray:
         """For each asked trigram, which texts hold it."""
+        for letter, plain in ALSO.items():
+            texts = pc.replace_substring(texts, letter, plain)
         flat, ends = text_bytes(texts)
         held = np.zeros((len(self.number) + 1, len(texts)), bool)
         if len(flat) > 2:
