@@ -115,6 +115,14 @@ def dummy_encode_long(df: DataFrame, key: str, col: str, drop_first: bool = True
     )
 
 
+def dummy_encode(df: DataFrame, col: str, drop_first: bool = True) -> DataFrame:
+    """Replace a column by <col>_<level> 0/1 columns, one per level (the first sorted dropped); NULL gives 0 everywhere."""
+    text = F.col(col).cast("string")
+    levels = sorted(r[0] for r in df.select(text).where(F.col(col).isNotNull()).distinct().collect())  # a column each
+    cols = {f"{col}_{v}": F.coalesce((text == F.lit(v)).cast("int"), F.lit(0)) for v in levels[drop_first:]}
+    return df.withColumns(cols).drop(col)
+
+
 def tidy_columns(df: DataFrame, categorical: Sequence[str]) -> DataFrame:
     """Drop columns with no non-NULL value and standardise the listed category columns.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.cleaning import (
     clean_ledger,
     cleaning_audit,
+    dummy_encode,
     dummy_encode_long,
     filter_max_age,
     normalize_columns,
@@ -83,6 +84,14 @@ def test_dummy_encode_drops_first_level(spark):
     assert got == {(1, "b"): 1, (1, "c"): 0, (2, "b"): 0, (2, "c"): 0, (3, "b"): 0, (3, "c"): 0, (4, "b"): 0, (4, "c"): 1}
 
 
+def test_dummy_encode_replaces_the_column(spark):
+    df = spark.createDataFrame([(1, "b"), (2, "a"), (3, None), (4, "c")], "k int, t string")
+    out = dummy_encode(df, "t")
+    assert out.columns == ["k", "t_b", "t_c"]
+    assert {tuple(r) for r in out.collect()} == {(1, 1, 0), (2, 0, 0), (3, 0, 0), (4, 0, 1)}
+    assert dummy_encode(df, "t", drop_first=False).columns == ["k", "t_a", "t_b", "t_c"]
+
+
 def test_tidy_columns_drops_empty_and_standardises(spark):
     df = spark.createDataFrame([(" Petrol", None), ("petrol", None), ("PETROL", None)], "merchant_group string, empty string")
     out = tidy_columns(df, ["merchant_group"])
