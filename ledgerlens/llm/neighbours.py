@@ -2,7 +2,8 @@
 
 A table cuts the space by random projections into cells of a fixed width. A
 query visits the cells that most likely hold its neighbours, in order of that
-chance, until the visited chance reaches `reach`. Vectors and visiting queries
+chance, until the visited chance reaches `reach`. A query that finds too few
+vectors this way then visits all cells. Vectors and visiting queries
 meet by cell, in blocks of bounded size, and the candidates of all tables are
 ranked by their exact cosine. Equal vectors are indexed once.
 """
@@ -102,6 +103,17 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, reach: float = 0.72)
     ship_package(vectors.sparkSession)
     rows = stored(vectors.select(F.col("vec_id").cast("long"), "embedding").mapInArrow(usable, "vec_id long, vector binary"), "vectors")
     queries = rows.where(is_query)
+    found = stored(visited_nearest(rows, queries, k, reach), "nearest")
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    short = stored(queries.join(full, "vec_id", "left_anti"), "short-queries")
+    if short.isEmpty():
+        return found
+    kept = found.join(full.select(F.col("vec_id").alias("query_id")).distinct(), "query_id", "left_semi")
+    return kept.unionByName(visited_nearest(rows, short, k, float("inf")))
+
+
+def visited_nearest(rows: DataFrame, queries: DataFrame, k: int, reach: float) -> DataFrame:
+    """The k nearest of the rows that each query meets in the cells it visits; fewer if it meets fewer."""
     # Equal vectors count once, with their k + 1 smallest ids: a query among them needs k others. A second round keeps lists short.
     smallest = F.slice(F.sort_array(F.collect_set("vec_id")), 1, k + 1)
     salted = rows.groupBy("vector", F.expr("vec_id div 1000 % 64").alias("part")).agg(smallest.alias("ids"))

@@ -37,6 +37,18 @@ def test_recall_and_exact_scores(spark):
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     odd = [(0, [1, 0]), (20, None), (40, [0, 0]), (60, [1, None]), (80, [nan, 1]), (100, [inf, 1]), (120, []), (1, [2, 0]), (2, [0, 1]), (140, [1, 2, 3]), (160, [3e38, 3e38])]
-    got = {(r.query_id, r.rank): (r.vec_id, round(r.score, 6)) for r in nearest(spark.createDataFrame(rows_of(odd), SHAPE), "vec_id % 20 = 0", reach=1.0).collect()}
+    got = {(r.query_id, r.rank): (r.vec_id, round(r.score, 6)) for r in nearest(spark.createDataFrame(rows_of(odd), SHAPE), "vec_id % 20 = 0").collect()}
     assert got == {(0, 1): (1, 1.0), (0, 2): (160, 0.707107), (0, 3): (2, 0.0), (160, 1): (0, 0.707107), (160, 2): (1, 0.707107), (160, 3): (2, 0.707107)}
     assert nearest(spark.createDataFrame([], SHAPE), "vec_id % 20 = 0").count() == 0
+
+
+def test_few_vectors_are_all_compared(spark):
+    """Five vectors that point away from the query are its five nearest ones all the same."""
+    rng = np.random.default_rng(3)
+    query = rng.normal(size=32)
+    others = -query + 0.1 * rng.normal(size=(5, 32))
+    many = rng.normal(size=(300, 8))  # of another length, with full results
+    rows = rows_of([(0, query), *enumerate(others, 1), *enumerate(many, 20)])
+    got = nearest(spark.createDataFrame(rows, SHAPE), "vec_id % 20 = 0").toPandas()
+    assert set(got.loc[got["query_id"] == 0, "vec_id"]) == {1, 2, 3, 4, 5}
+    assert (got.groupby("query_id").size() == 5).all() and got["query_id"].nunique() == 16
