@@ -10,7 +10,8 @@ text and on the phrases of clean texts that look most toxic so far.
 
 The machine is linear in the kernel, so its landmarks fold into one weight per
 letter sequence. Scoring a text is a table look-up per sequence, and the text's
-score is that of its worst phrase.
+score is that of its worst phrase. A text with spaced-out words is also scored
+with their letters closed up.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ LETTERS, SPAN, DECAY = 4, 7, 0.8
 #: Phrases are this many characters and the next as many, so they overlap by half.
 HALF_PHRASE = 12
 LANDMARKS = 150
+MOST_BETWEEN = 3
 WORDS = re.compile(r"[^\W\d_]{4,}")
 #: Places of the second to fourth letter after the first.
 STEPS = [(a, b, c) for a in range(1, SPAN - 2) for b in range(a + 1, SPAN - 1) for c in range(b + 1, SPAN)]
@@ -55,6 +57,21 @@ def letter_codes(text: str) -> np.ndarray:
     return alphabet()[np.minimum(points, 0xFFFF)]
 
 
+def closed_up(codes: np.ndarray) -> np.ndarray | None:
+    """The codes without what stands between lone letters (up to `MOST_BETWEEN` characters); None if no four of them follow each other."""
+    at = np.flatnonzero(codes)
+    steps = np.diff(at)
+    apart = np.concatenate([[True], steps > 1, [True]])
+    lone = apart[:-1] & apart[1:]
+    joins = lone[:-1] & lone[1:] & (steps <= MOST_BETWEEN + 1)
+    if len(joins) < LETTERS - 1 or not (joins[:-2] & joins[1:-1] & joins[2:]).any():
+        return None
+    keep = np.ones(len(codes), bool)
+    keep[at[0] : at[-1]] = np.repeat(~joins, steps)
+    keep[at] = True
+    return codes[keep]
+
+
 def sequences(codes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Number and weight of all sequences of four letters within `SPAN` characters that start at the first n."""
     wide = np.append(codes, np.zeros(SPAN, np.int32))
@@ -105,7 +122,10 @@ class ToxicityModel:
 
     def margin(self, text: str, tables: list[np.ndarray]) -> float:
         """The machine's output for a text's worst phrase."""
-        return float(phrase_values(letter_codes(text), tables).max()) + self.offset
+        codes = letter_codes(text)
+        closed = closed_up(codes)
+        worst = phrase_values(codes, tables).max()
+        return float(worst if closed is None else max(worst, phrase_values(closed, tables).max())) + self.offset
 
     def chance(self, margin: float) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.slope * margin + self.intercept, -30, 30))))

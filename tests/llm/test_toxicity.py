@@ -25,7 +25,7 @@ def test_held_out_accuracy_and_altered_insults(spark):
     rows = [(i, t, k, "x") for i, (t, k) in enumerate([(t, 1) for t in texts(150, True, 1)] + [(t, 0) for t in texts(300, False, 2)] + [(None, 1), ("", 0), ("odd", None)])]
     model = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int, score string"))
     new = [(t, 1) for t in texts(60, True, 3)] + [(t, 0) for t in texts(200, False, 4)]
-    new += [("ta ren block-head mo", 1), ("ta numb.skulls ren", 1), ("DIMWÍT", 1), (None, 0), ("", 0), ("ta " * 60_000, 0), ("ta " * 60_000 + "blockhead", 1)]
+    new += [("ta ren block-head mo", 1), ("ta numb.skulls ren", 1), ("DIMWÍT", 1), ("ta ren b.l.o.c.k.h.e.a.d mo", 1), ("n u m b s k u l l", 1), ("ta d - i - m - w - i - t ren", 1), ("r.e.n.m.o.l.i.s", 0), (None, 0), ("", 0), ("ta " * 60_000, 0), ("ta " * 60_000 + "blockhead", 1)]
     docs = spark.createDataFrame([(i, t, k, 5.0) for i, (t, k) in enumerate(new)], "doc_id long, text string, truth int, toxicity double")
     got = toxicity.toxicity_scores(docs, model).collect()
     assert len(got) == len(new) and all(0 <= r["toxicity"] <= 1 for r in got)
@@ -43,3 +43,10 @@ def test_no_labels_of_a_class_mean_no_model(spark):
 def test_phrases_cover_the_text(text):
     tables = toxicity.weight_tables(toxicity.np.arange(1 << 20), toxicity.np.ones(1 << 20))
     assert len(toxicity.phrase_values(toxicity.letter_codes(text), tables)) == max(1, -(-len(text) // toxicity.HALF_PHRASE))
+
+
+def test_only_runs_of_lone_letters_are_closed_up():
+    closed = lambda text: toxicity.closed_up(toxicity.letter_codes(text))
+    same = lambda one, two: one.tolist() == toxicity.letter_codes(two).tolist()
+    assert same(closed("you a.b--c d, or. "), "you abcd, or. ") and same(closed("a b c d"), "abcd")
+    assert all(closed(text) is None for text in ["", "a", "1.2.", "a b c", "ab cd ef gh", "a    b    c    d"])
