@@ -114,8 +114,8 @@ def fingerprints_and_edits(docs: DataFrame) -> DataFrame:
     """Fingerprint every text and its edited text, and compare them and neighbours.
 
     The edited text has its last quarter replaced by the beginning of the next
-    document, by doc_id, which must be unique. Null texts count as empty; other
-    columns are ignored.
+    document, by doc_id, which must be unique. Null texts count as empty; an empty
+    table gives no rows; other columns are ignored.
     """
     texts = ranged(docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")))
     n, cut = F.length("text"), F.floor(F.length("text") / 4).cast("int")
@@ -124,9 +124,9 @@ def fingerprints_and_edits(docs: DataFrame) -> DataFrame:
     rows = stored(rows.select("doc_id", "part", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"), paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("edited")).alias("changed")), "digests")
     sketched = lambda c: F.struct(F.col(c).alias("digests"), F.expr(sketch(c)).alias("cells"))
     rows = stored(rows.withColumn("own", sketched("own")).withColumn("changed", sketched("changed")), "sketches")
-    sides = F.explode(F.array(F.struct(F.lit("edited").alias("kind"), F.col("changed").alias("two")), F.struct(F.lit("next").alias("kind"), F.col("next_own").alias("two"))))
-    pairs = with_next(rows.drop("n_chars", "edited_sha256"), "own").select("doc_id", "own", sides.alias("side"))
-    pairs = pairs.select(F.struct("doc_id", "side.kind").alias("key"), F.col("own.digests").alias("one"), F.col("side.two.digests").alias("two"), F.expr(difference("own.cells", "side.two.cells")).alias("cells"))
+    pair = lambda kind, two: [F.struct("doc_id", F.lit(kind).alias("kind")).alias("key"), F.col("own.digests").alias("one"), F.col(f"{two}.digests").alias("two"), F.expr(difference("own.cells", f"{two}.cells")).alias("cells")]
+    # Only a text's own sketch moves to its neighbour.
+    pairs = rows.select(*pair("edited", "changed")).unionByName(with_next(rows.select("doc_id", "part", "own"), "own").select(*pair("next", "next_own")))
     shares = likeness(pairs)
     side = lambda kind: F.max(F.when(F.col("key.kind") == kind, F.col("likeness"))).alias(f"near_{kind}")
     shares = shares.groupBy(F.col("key.doc_id").alias("doc_id")).agg(side("edited"), side("next"))

@@ -119,7 +119,7 @@ def token_table(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         code = encoder(tokenizer)
         kind = "<u2" if max(code.tokenizer.get_vocab_size(), end_id) < 1 << 16 else "<u4"
         for whole in batches:
-            for batch in text_slices(whole):
+            for batch in text_slices(whole, size=8 << 20):
                 ids, at = code.encode(batch.column("text"))
                 ids = np.insert(ids, at[1:], end_id).astype(kind)
                 ends = (at + np.arange(len(at))) * ids.itemsize
@@ -151,7 +151,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, l
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for whole in batches:
-            for batch in text_slices(whole, "ids"):
+            for batch in text_slices(whole, "ids", 8 << 20):
                 if batch.num_rows:
                     found = np.bincount(joined(batch, "ids")[0].view(f"<u{batch.column('width')[0].as_py()}"))
                     short, total = sorted((total, found), key=len)
@@ -173,7 +173,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, l
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in text_slices(whole, "ids"):
+            for batch in text_slices(whole, "ids", 8 << 20):
                 data, ends = joined(batch, "ids")
                 width = batch.column("width")[0].as_py()
                 ends = ends // width

@@ -20,8 +20,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: A Python worker forgets its words once it knows so many (about 200 bytes each).
-CACHED_WORDS = 1_000_000
+#: A Python worker remembers so many recent words (about 200 bytes each), and as many older ones.
+CACHED_WORDS = 200_000
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -96,6 +96,7 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         full = self._full(PROBES)
         for self.lower in (False, True):
             self.known = {}
@@ -108,10 +109,12 @@ class WordEncoder:
         return [array("i", got.ids).tobytes() for got in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def _letters(self, letters: str) -> bytes:
-        raw = letters.replace(" ", "Ġ") if letters.isascii() else letters.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-        ids = array("i", [token.id for token in self.model.tokenize(raw)]).tobytes()
+        ids = self.older.get(letters)
+        if ids is None:
+            raw = letters.replace(" ", "Ġ") if letters.isascii() else letters.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            ids = array("i", [token.id for token in self.model.tokenize(raw)]).tobytes()
         if len(self.known) >= CACHED_WORDS:
-            self.known = {}
+            self.known, self.older = {}, self.known
         self.known[letters] = ids
         return ids
 
@@ -160,7 +163,7 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts take about `size` bytes, so that working copies stay small.
 
     A single text larger than that is a run of its own.

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.tables import stored
 from ledgerlens.session import ship_package
 from ledgerlens.sources.tables import read_table, table_path
 
@@ -220,17 +221,24 @@ def fit_odds(margins: np.ndarray, toxic: np.ndarray, share: float) -> tuple[floa
     return float(line[0]), float(line[1])
 
 
-def fit_toxicity(labelled: DataFrame, per_class: int = 1000, longest: int = 20_000) -> ToxicityModel | None:
-    """Train on rows of doc_id, text and toxic (0 or 1).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1000, longest: int = 20_000) -> ToxicityModel | None:
+    """Train on the texts of `docs` that `labels` (doc_id, toxic 0 or 1) marks.
 
     The training sample is bounded: from each class the `per_class` texts of at
-    most `longest` characters that come first by a hash of doc_id. Without texts of
+    most `longest` characters that come first by a hash of doc_id. It is chosen from
+    ids and lengths, so only the sample's texts are moved. Without texts of
     both classes there is no model.
     """
-    rows = labelled.where(F.col("toxic").isin(0, 1))
+    sizes = docs.select("doc_id", F.length("text").alias("size"))
+    rows = stored(sizes.join(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "doc_id"), "labelled")
     totals = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    short = rows.where((F.length("text") > 0) & (F.length("text") <= longest))
-    texts = [[r["text"] for r in short.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class).select("text").collect()] for k in (1, 0)]
+    fits = lambda size: (size > 0) & (size <= longest)
+    first = lambda chosen: chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
+    texts = []
+    for toxic in (1, 0):
+        ids = F.broadcast(first(rows.where((F.col("toxic") == toxic) & fits(F.col("size")))).select("doc_id").distinct())  # per_class rows
+        found = first(docs.where(fits(F.length("text"))).join(ids, "doc_id").select("doc_id", "text"))
+        texts.append([r["text"] for r in found.collect()])
     return train(*texts, totals[1] / (totals[0] + totals[1])) if all(texts) else None
 
 
@@ -258,6 +266,5 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, table_path(data_dir, "documents"), ["doc_id", "text"])
     labels = read_table(spark, table_path(data_dir, "labels"), ["doc_id", "toxic"])
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    model = fit_toxicity(docs.join(labels.where(~held_out), "doc_id"))
-    scored = toxicity_scores(docs, model)
+    scored = toxicity_scores(docs, fit_toxicity(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
