@@ -17,7 +17,7 @@ from ledgerlens.sources.tables import read_table, table_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity, learned from the labelled ones, stays below 0.3."""
     labels = read_table(spark, table_path(data_dir, "labels"), ["doc_id", "toxic"])
-    scored = toxicity.toxicity_scores(docs, toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id")))
+    scored = toxicity.toxicity_scores(docs, toxicity.fit_toxicity(docs, labels))
     return scored.where(F.col("toxicity") < 0.3).select(*docs.columns)
 
 
