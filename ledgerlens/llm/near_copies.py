@@ -3,8 +3,8 @@
 A document is its sequence of overlapping five-word runs (shingles), each
 labelled with how often it occurred before. Every sketch holds the few smallest
 labelled shingles under one hash, in text order, so documents share a sketch when
-they agree in content and order. An alignment decides on a pair: aligned shingles
-over all shingles must reach the threshold. Linked documents form one class.
+they agree in content and order. An alignment decides on a pair: aligned words
+over all words must reach the threshold. Linked documents form one class.
 
 Documents with a common sketch are first compared with two of that group, which
 settles most groups. Where a group still holds several classes, all pairs of
@@ -29,7 +29,7 @@ from ledgerlens.sources.tables import read_table, table_path
 WORDS, SKETCHES, HELD, SIMILAR = 5, 16, 3, 0.8
 #: Bits of the filter that keeps texts in no pair from being moved (8 MB).
 FILTER_BITS = 1 << 26
-#: Shingles in a block of a group's texts; two blocks are compared in one task.
+#: Words in a block of a group's texts; two blocks are compared in one task.
 BLOCK = 1 << 16
 ODD = 0x9E3779B97F4A7C15
 
@@ -55,12 +55,8 @@ def powers(n: int, base: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the five-word shingles of all texts, and each text's offsets into them.
-
-    Words are parted by white space. A text of fewer words is one shingle, and a
-    text without words has none.
-    """
+def word_values(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, and each text's offsets into them. Words are parted by white space."""
     flat, ends = text_bytes(texts)
     ink = flat > 32
     before, after = np.append(False, ink[:-1])[: len(flat)], np.append(ink[1:], False)[: len(flat)]
@@ -69,8 +65,14 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     first, stop = np.flatnonzero(ink & ~before), np.flatnonzero(ink & ~after) + 1
     base = 0x100000001B3
     sums = np.append(np.uint64(0), np.cumsum(byte_values()[flat] * powers(len(flat), base)))
-    words = mixed((sums[stop] - sums[first]) * powers(len(flat) + 1, pow(base, -1, 1 << 64))[first])
-    at = np.searchsorted(first, ends)
+    return mixed((sums[stop] - sums[first]) * powers(len(flat) + 1, pow(base, -1, 1 << 64))[first]), np.searchsorted(first, ends)
+
+
+def shingles(words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the five-word shingles of all texts, and each text's offsets into them.
+
+    A text of fewer words is one shingle, and a text without words has none.
+    """
     counts = np.diff(at)
     wide = np.append(words, np.zeros(WORDS, np.uint64))
     left = np.repeat(at[1:], counts) - np.arange(len(words))  # words from here to the text's end
@@ -109,10 +111,10 @@ def sketches(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def aligned_share(one: np.ndarray, two: np.ndarray, least: float) -> float:
-    """Aligned shingles over all shingles of two sequences, or 0 if it can't reach `least`.
+    """Aligned words over all words of two sequences, or 0 if it can't reach `least`.
 
     The alignment is the longest common subsequence within a band as wide as the
-    unmatched shingles that `least` allows, so the band never hides a match.
+    unmatched words that `least` allows, so the band never hides a match.
     """
     both = len(one) + len(two)
     spare = int(both - 2 * np.ceil(least / (1 + least) * both - 1e-9))
@@ -142,15 +144,16 @@ def aligned_share(one: np.ndarray, two: np.ndarray, least: float) -> float:
 
 
 def sketch_table(docs: DataFrame) -> DataFrame:
-    """Per document its text's digest, number of shingles and sketches (none without shingles)."""
+    """Per document its text's digest, number of words and sketches (none without words)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in text_slices(whole):
-                values, ends = shingles(batch.column("text"))
-                sizes = np.diff(ends)
+                words, at = word_values(batch.column("text"))
+                values, ends = shingles(words, at)
+                sizes = np.diff(at)
                 full = sizes > 0
-                found = sketches(values, np.append(0, np.cumsum(sizes[full]))) if full.any() else np.zeros((0, SKETCHES), np.uint64)
+                found = sketches(values, np.append(0, np.cumsum(np.diff(ends)[full]))) if full.any() else np.zeros((0, SKETCHES), np.uint64)
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(full * SKETCHES)), pa.int32()), pa.array(found.ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("digest"), pa.array(sizes), lists], ["doc_id", "digest", "size", "sketches"])
 
@@ -161,7 +164,7 @@ def sketch_table(docs: DataFrame) -> DataFrame:
 def candidate_pairs(heads: DataFrame) -> DataFrame:
     """Pairs of documents to compare first: each with the smallest and the largest doc_id of every group that shares a sketch, or two sketches in a row.
 
-    The share of common shingles can't pass the ratio of the sizes, which drops
+    The share of common words can't pass the ratio of the sizes, which drops
     pairs of unlike length.
     """
     numbers = F.sequence(F.lit(0), F.lit(SKETCHES - 1))
@@ -187,14 +190,14 @@ def membership_bits(ids: DataFrame, column: str) -> np.ndarray:
 
 
 def spelled_texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The shingles of these documents' texts, in order, and of few others."""
+    """The words of these documents' texts, in order, as hashes; and of few others."""
     asked = membership_bits(ids, "doc_id")
 
     def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             bit = whole.column("bit").to_numpy()
             for batch in text_slices(whole.filter(pa.array((asked[bit >> 3] >> (bit & 7) & 1).astype(bool)))):
-                values, ends = shingles(batch.column("text"))
+                values, ends = word_values(batch.column("text"))
                 short = values.astype(np.uint32)
                 raw = pa.LargeBinaryArray.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(ends * 4), pa.py_buffer(short)])
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), raw.cast(pa.binary())], ["doc_id", "spelled"])
@@ -299,23 +302,38 @@ def components(links: DataFrame) -> DataFrame:
         edges = stored(smaller.toDF("high", "low").distinct(), "links")
 
 
+def share_out(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Join `facts`, a row per digest with n, its number of rows, to all rows with that digest.
+
+    The rows of a digest that holds over a thousandth of them stay where they are;
+    there are fewer than a thousand such digests.
+    """
+    total = facts.agg(F.sum("n")).first()[0] or 0
+    much = F.col("n") * 1000 > total
+    met = rows.join(F.broadcast(facts.where(much)), "digest", "left")
+    others = met.where("n IS NULL").select(*rows.columns).join(facts.where(~much), "digest")
+    return met.where("n IS NOT NULL").unionByName(others)
+
+
 def near_copy_classes(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id and class_id, the smallest doc_id of its near copies.
 
     Equal texts share a class, empty ones too. A null text is a class of its own;
-    texts without words match only equal texts. Other columns are ignored.
+    texts without words match only equal texts. Repeated rows give repeated results,
+    an empty table none. Other columns are ignored.
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     table = stored(sketch_table(docs), "sketches")
-    equal = table.groupBy("digest").agg(F.min("doc_id").alias("head"))
-    heads = stored(table.join(equal, "digest").where("doc_id = head").dropDuplicates(["doc_id"]).select("doc_id", "size", "sketches"), "heads")
+    equal = stored(table.groupBy("digest").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")), "equal-texts")
+    first = equal.select("digest", F.col("head").alias("doc_id"))
+    heads = stored(table.join(first, ["doc_id", "digest"]).dropDuplicates(["doc_id"]).select("doc_id", "size", "sketches"), "heads")
     classes = components(linked(docs, stored(candidate_pairs(heads), "pairs")))
     more = stored(links_between_classes(docs, heads, classes), "more-links")
     if not more.isEmpty():
         classes = components(classes.toDF("one", "two").union(more))
-    classes = classes.select(F.col("doc_id").alias("head"), "class_id")
-    return table.select("doc_id", "digest").join(equal, "digest").join(classes, "head", "left").select("doc_id", F.coalesce("class_id", "head").alias("class_id"))
+    classes = equal.join(classes.toDF("head", "class_id"), "head", "left").select("digest", "n", F.coalesce("class_id", "head").alias("class_id"))
+    return share_out(table.select("doc_id", "digest"), stored(classes, "classes")).select("doc_id", "class_id")
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:

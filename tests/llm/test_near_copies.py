@@ -39,7 +39,7 @@ def test_alignment_equals_full_table(a, edits):
 
 def test_shingles_are_runs_of_five_words():
     texts = ["a b c d e f g", "A b\nc  d e F", None, "", "   ", "a b", "b c d e f", "x" * 5, "a b c d e f g"]
-    values, ends = nc.shingles(pa.array(texts))
+    values, ends = nc.shingles(*nc.word_values(pa.array(texts)))
     seen = {}
     for k, text in enumerate(texts):
         own = values[ends[k] : ends[k + 1]].tolist()
@@ -59,7 +59,7 @@ def test_classes_equal_those_of_all_pairs(spark):
         texts.append(" ".join(base))
         for _ in range(rng.choice([0, 0, 1, 3])):
             copy = list(base)
-            for _ in range(rng.randint(0, 5)):
+            for _ in range(rng.randint(0, len(base) // 30)):
                 at = rng.randrange(len(copy))
                 copy[at : at + rng.randint(0, 2)] = [word()]
             texts.append(" ".join(copy))
@@ -73,7 +73,7 @@ def test_classes_equal_those_of_all_pairs(spark):
             k = parent[k]
         return k
 
-    spelled = [runs(t or "") for t in texts]
+    spelled = [(t or "").lower().split() for t in texts]
     for i in range(n):
         for j in range(i):
             if texts[i] is None or texts[j] is None:
@@ -104,11 +104,35 @@ def test_versions_of_one_text_form_one_class(spark, monkeypatch, block):
     texts = []
     for _ in range(300):
         version = list(original)
-        for at in rng.sample(range(0, 200, 6), 3):
-            version[at] = word()
+        at = rng.randrange(11) * 18
+        version[at : at + 18] = [word() for _ in range(18)]
         texts.append(" ".join(version))
     texts.insert(150, " ".join(original))
     texts += [" ".join(word() for _ in range(200)) for _ in range(20)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r["doc_id"]: r["class_id"] for r in nc.near_copy_classes(docs).collect()}
     assert got == {k: 0 if k <= 300 else k for k in range(len(texts))}
+
+
+def test_lightly_edited_copies_are_found(spark):
+    """Of texts with 3 to 5 percent of their words changed, added or left out, at least nine tenths join the original."""
+    rng = random.Random(11)
+    common = ["".join(rng.choices("abcdefgh", k=3)) for _ in range(400)]
+    texts = []
+    for _ in range(150):
+        original = rng.choices(common, k=rng.choice([60, 100, 300]))
+        version = list(original)
+        for at in sorted(rng.sample(range(len(original)), round(len(original) * rng.uniform(0.03, 0.05))), reverse=True):
+            version[at : at + 1] = rng.choices(common, k=rng.choice([0, 1, 1, 1, 2]))
+        texts += [" ".join(original), " ".join(version)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in nc.near_copy_classes(docs).collect()}
+    assert sum(got[k + 1] == k for k in range(0, 300, 2)) >= 0.95 * 150
+    assert all(got[k] == k for k in range(0, 300, 2)) and all(got[k] in (k - 1, k) for k in range(1, 300, 2))
+
+
+def test_a_very_long_text_and_much_copied_ones(spark):
+    long = " ".join(f"w{k * k % 9973}" for k in range(150_000))
+    texts = [long, long + " end", *["the same text in every row"] * 400, *[None] * 3, *[""] * 50]
+    got = {r["doc_id"]: r["class_id"] for r in nc.near_copy_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == {0: 0, 1: 0} | {k: 2 for k in range(2, 402)} | {k: k for k in range(402, 405)} | {k: 405 for k in range(405, 455)}
