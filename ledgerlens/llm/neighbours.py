@@ -26,6 +26,8 @@ from ledgerlens.sources.tables import read_table, table_path
 TABLES, CUTS, WIDTH, EDGE = 4, 2, 0.8, 4
 LIKELY_COSINES = (0.4, 0.7, 0.95)
 VECTOR_BLOCK, QUERY_BLOCK = 8192, 2048
+#: Cosines that agree to so many digits tie; parallel vectors differ in the last bits.
+DIGITS, TIE = 12, 1e-11
 
 
 @lru_cache(maxsize=8)
@@ -95,7 +97,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, reach: float = 0.72)
     """The k nearest other rows of every row that satisfies the SQL condition `is_query`.
 
     `vectors` has vec_id and embedding. Returns query_id, rank, vec_id and score,
-    the cosine in double precision; ties go to the smaller vec_id. Vectors that
+    the cosine in double precision; ties, to twelve digits, go to the smaller vec_id. Vectors that
     are null, zero or hold a null or non-finite component take no part, and only
     vectors of equal length are compared. A query gets fewer rows if there are
     fewer others. Other columns are ignored.
@@ -170,25 +172,30 @@ def visited_nearest(rows: DataFrame, queries: DataFrame, k: int, reach: float) -
             ours, theirs, keys = matrix(asking["vector"], dims), matrix(held["vector"], dims), held["key"].to_numpy()
             unit = lambda m: (s := m / np.abs(m).max(axis=1, keepdims=True)) / np.sqrt((s * s).sum(axis=1, keepdims=True))
             ours, theirs = unit(ours), unit(theirs)
-            take = min(k + 3, len(keys))
+            asked = asking["key"].to_numpy()
+            take = min(k + 1, len(keys))
             for at in range(0, len(ours), 256):
-                some = ours[at : at + 256]
-                best = np.argpartition(-(some @ theirs.T), take - 1, axis=1)[:, :take]
+                near = ours[at : at + 256] @ theirs.T
+                last = np.partition(near, len(keys) - take, axis=1)[:, len(keys) - take]
+                # All that tie with the last place count; of these, the smallest keys stay.
+                row, held_at = np.nonzero(near >= last[:, None] - TIE)
                 # Summed along one row each, equal pairs give equal scores in every block.
-                score = (some[:, None, :] * theirs[best]).sum(axis=2)
-                out.append(pd.DataFrame({"query": np.repeat(asking["key"].to_numpy()[at : at + 256], take), "key": keys[best].ravel(), "score": np.clip(score, -1, 1).ravel()}))
+                score = np.concatenate([(ours[at + row[b : b + 65_536]] * theirs[held_at[b : b + 65_536]]).sum(axis=1) for b in range(0, len(row), 65_536)])
+                found = pd.DataFrame({"query": asked[at + row], "key": keys[held_at], "score": np.clip(score, -1, 1)})
+                order = np.lexsort((found["key"], -np.round(found["score"], DIGITS), row))
+                out.append(found.iloc[order].groupby("query", sort=False).head(take))
         return pd.concat(out) if out else pd.DataFrame({"query": [], "key": [], "score": []}).astype({"query": "int64", "key": "int64"})
 
     shape = "place string, key long, vector binary"
     seeking = index.where("asks").select("key", "vector").mapInArrow(deal(True), shape).groupBy("place")
     pairs = seeking.cogroup(index.select("key", "vector").mapInArrow(deal(False), shape).groupBy("place")).applyInPandas(rank, "query long, key long, score double")
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "key")
+    order = Window.partitionBy("query").orderBy(F.round("score", DIGITS).desc(), "key")
     texts = pairs.groupBy("query", "key").agg(F.max("score").alias("score")).withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
     found = texts.join(index.select("key", "ids"), "key").select("query", "score", F.explode("ids").alias("vec_id"))
-    best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.round("score", DIGITS).desc(), "vec_id"))
     who = queries.join(index.where("asks").select("vector", F.col("key").alias("query")), "vector").select(F.col("vec_id").alias("query_id"), "query")
     # Only the first k + 1 rows of each distinct query can be among a query's k nearest others.
-    found = found.withColumn("n", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))).where(F.col("n") <= k + 1).drop("n")
+    found = found.withColumn("n", F.row_number().over(Window.partitionBy("query").orderBy(F.round("score", DIGITS).desc(), "vec_id"))).where(F.col("n") <= k + 1).drop("n")
     result = who.join(found, "query").where("vec_id != query_id").withColumn("rank", best).where(F.col("rank") <= k)
     return result.select("query_id", "rank", "vec_id", "score")
 

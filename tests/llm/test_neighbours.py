@@ -52,3 +52,11 @@ def test_few_vectors_are_all_compared(spark):
     got = nearest(spark.createDataFrame(rows, SHAPE), "vec_id % 20 = 0").toPandas()
     assert set(got.loc[got["query_id"] == 0, "vec_id"]) == {1, 2, 3, 4, 5}
     assert (got.groupby("query_id").size() == 5).all() and got["query_id"].nunique() == 16
+
+
+def test_parallel_vectors_tie(spark):
+    rng = np.random.default_rng(5)
+    one = rng.normal(size=16)
+    rows = rows_of([(k, one * (k + 1) * 0.37) for k in range(60)])
+    got = nearest(spark.createDataFrame(rows, SHAPE), "vec_id % 20 = 0").orderBy("query_id", "rank").collect()
+    assert [r["vec_id"] for r in got] == [1, 2, 3, 4, 5, 0, 1, 2, 3, 4, 0, 1, 2, 3, 4]
