@@ -134,7 +134,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     whole = F.octet_length("value") == F.col("declared")
     body = F.substring(payload, F.lit(1), F.greatest(F.octet_length(payload) - len(BLANK), F.lit(0)))
     scanned = raw.withColumn("declared", F.when(F.length(header("WARC-Type")) > 0, declared)).select(
-        "file", "split", "place", F.octet_length("value").cast("long").alias("size"), "declared",
+        "file", "split", "place", F.octet_length("value").cast("long").alias("size"), F.md5("value").alias("digest"), "declared",
         header("WARC-Type").alias("record_type"), header("WARC-Record-ID").alias("record_id"), header("WARC-Refers-To").alias("refers_to"),
         header("WARC-Target-URI").alias("target_uri"), F.regexp_replace(header("WARC-Payload-Digest"), "^sha1:", "").alias("payload_digest"),
         F.when(whole, F.octet_length(body)).cast("long").alias("payload_bytes"), F.when(whole, base32_sha1(body)).alias("found_digest"),
@@ -153,11 +153,17 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def rejoined(spark: SparkSession, path: str, found: DataFrame, cut: DataFrame) -> DataFrame:
-    """Complete the records whose payload holds the magic and so came in several pieces."""
+    """Complete the records whose payload holds the magic and so came in several pieces.
+
+    The files are read again for the pieces' text. Spark may split them otherwise by
+    then, so pieces are known by their content.
+    """
     own = cut.select("file", F.col("offset").alias("record"), "follows")
-    pieces = found.select("file", "split", "place", "offset").join(own, "file").where("offset >= record AND offset < follows")
-    pieces = stored(pieces.select("file", "split", "place", "offset", "record"), "warc-pieces")
-    texts = candidates(spark, path).join(pieces, ["file", "split", "place"]).groupBy("file", "record").agg(F.array_sort(F.collect_list(F.struct("offset", "value"))).alias("all"))
+    pieces = found.select("file", "digest", "offset").join(own, "file").where("offset >= record AND offset < follows")
+    pieces = stored(pieces.select("file", "digest", "offset", "record"), "warc-pieces")
+    texts = candidates(spark, path).select("file", F.md5("value").alias("digest"), "value")
+    texts = texts.join(pieces.select("file", "digest").distinct(), ["file", "digest"], "left_semi").dropDuplicates(["file", "digest"])
+    texts = texts.join(pieces, ["file", "digest"]).groupBy("file", "record").agg(F.array_sort(F.collect_list(F.struct("offset", "value"))).alias("all"))
     parts = F.split(F.array_join(F.col("all.value"), MAGIC), BLANK, 3)
     body = F.encode(F.coalesce(parts[2], F.lit("")), "UTF-8")
     body = F.substring(body, F.lit(1), F.greatest(F.octet_length(body) - len(BLANK), F.lit(0)))

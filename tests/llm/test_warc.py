@@ -41,6 +41,27 @@ def test_every_page_comes_back(spark, pages, tmp_path, split):
         first.setdefault(data, page_id)
 
 
+def test_files_may_be_split_otherwise_when_read_again(spark, pages, tmp_path, monkeypatch):
+    """As when executors join or leave between the two reads."""
+    path = warc.write_warc(pages.coalesce(1), str(tmp_path / "w"))
+    sizes = iter(["2k", "700b"])
+    plain = warc.candidates
+
+    def resplit(spark, path):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", next(sizes))
+        found = plain(spark, path)
+        found.schema, found._jdf.queryExecution().executedPlan()
+        return found
+
+    monkeypatch.setattr(warc, "candidates", resplit)
+    try:
+        got = warc.read_warc(spark, path).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert next(sizes, None) is None and len(got) == len(PAGES)
+    assert all(r["found_digest"] == r["payload_digest"] for r in got if r["record_type"] == "response")
+
+
 def test_short_payloads_stay_responses_and_no_pages_give_no_records(spark, pages, tmp_path):
     got = warc.read_warc(spark, warc.write_warc(pages, str(tmp_path / "w"), least_bytes=20)).where("record_type = 'revisit'").collect()
     assert [r["record_id"] for r in got] == ["<urn:page:9>"]
