@@ -9,19 +9,21 @@ DIGITS = "0123456789"
 
 
 def ordinal_number(c: Column | str) -> Column:
-    """The integer part of YYYYDDD text, or NULL when the text is not a plain number.
+    """The integer part of YYYYDDD text, or NULL when the text is not a decimal number.
 
-    Plain means, after trimming spaces: one or more ASCII digits, optionally
-    followed by a dot and more digits ("2019001", "2019001.", "2019001.0").
-    The check uses character translation rather than a regular expression:
+    Nearly all values are plain: after trimming spaces, one or more ASCII digits,
+    optionally followed by a dot and more digits ("2019001", "2019001.", "2019001.0").
+    Their check uses character translation rather than a regular expression:
     the optimizer may copy this expression into filters pushed down to the
-    scan, and copies of it stay cheap.
+    scan, and copies of it stay cheap. Only what fails it is read with sign and
+    exponent ("+2019001", "2.019001e6").
     """
     col = F.col(c) if isinstance(c, str) else c
     t = F.trim(col.cast("string"))
     # Digits and at most one dot; an empty integer part ("", ".", ".5") casts to NULL.
     plain = F.translate(t, DIGITS, "").isin("", ".")
-    return F.when(plain, F.substring_index(t, ".", 1)).try_cast("bigint")
+    signed = F.when(F.translate(t, DIGITS + "+-.eE", "") == "", t).try_cast("double").try_cast("bigint")
+    return F.when(plain, F.substring_index(t, ".", 1).try_cast("bigint")).otherwise(signed)
 
 
 def date_from_ordinal(n: Column | str) -> Column:

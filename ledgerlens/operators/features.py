@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import CUSTOMER_KEY, STATIC_COLUMNS, FeatureConfig
@@ -80,10 +83,11 @@ def customer_aggregates(txn: DataFrame) -> DataFrame:
     )
 
 
-def derive_customer_columns(cust: DataFrame, as_of: Column, churn_window_months: int = 1) -> DataFrame:
-    """Ratios, tenure, recency and the inactivity label from aggregated customers."""
+def derive_customer_columns(cust: DataFrame, as_of: Column, churn_window_months: int = 1, keep: Sequence[str] = ()) -> DataFrame:
+    """Ratios, tenure, recency and the inactivity label from aggregated customers, after the columns in `keep`."""
     cutoff = cutoff_date(as_of, churn_window_months)
     return cust.select(
+        *keep,
         *[F.col(c) for c in (CUSTOMER_KEY, *STATIC_COLUMNS)],
         "total_spend",
         "txn_count",
@@ -116,3 +120,56 @@ def customer_features(
 def cltv_target(cust: DataFrame, revenue_rate: float = 0.02) -> DataFrame:
     """Lifetime value as a fixed revenue share of total spend."""
     return cust.withColumn("cltv", F.col("total_spend") * F.lit(revenue_rate))
+
+
+def features_at(txn: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    """Customer features as they stood at several past dates, from one pass over the ledger.
+
+    The features at a date use only rows with an earlier txn_date; their as_of is
+    the latest of these. Rows are first summed up per customer and period between
+    two dates. These parts add up to the features at every later date, so the
+    ledger is shuffled once however many dates there are. Returns a row per date
+    (`snapshot`) and customer known by then, with the feature columns and
+    `active_next`, whether the customer has a row from that date up to the next one
+    (after the last date: any later row).
+    """
+    dates = sorted(set(dates))
+    cuts = F.array(*[F.lit(d) for d in dates])
+    rows = txn.where("txn_date IS NOT NULL").withColumn("period", F.size(F.filter(cuts, lambda c: c <= F.col("txn_date"))))
+    latest = rows.groupBy("period").agg(F.max("txn_date").alias("latest"))
+    so_far = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, 0)  # a row per period
+    # Periods without rows take the latest date before them.
+    periods = txn.sparkSession.range(len(dates)).select(F.col("id").cast("int").alias("period"))
+    as_of = periods.join(latest, "period", "left").select("period", F.max("latest").over(so_far).alias("as_of"))
+
+    parts = rows.where(F.col(CUSTOMER_KEY).isNotNull()).groupBy(CUSTOMER_KEY, "period").agg(
+        *static_attributes(),
+        F.sum("amount").alias("spend"),
+        F.count("amount").alias("n"),
+        F.max("amount").alias("most"),
+        F.collect_set("merchant_group").alias("groups"),
+        F.collect_set("txn_country").alias("countries"),
+        F.max("txn_date").alias("last"),
+    )
+    by_period = Window.partitionBy(CUSTOMER_KEY).orderBy("period")  # a row per period and customer
+    before = by_period.rowsBetween(Window.unboundedPreceding, 0)
+    breadth = lambda c: F.size(F.array_distinct(F.flatten(F.collect_list(c).over(before)))).cast("bigint")
+    total, count = F.sum("spend").over(before), F.sum("n").over(before)
+    known = parts.select(
+        CUSTOMER_KEY,
+        "period",
+        F.lead("period", 1, len(dates) + 1).over(by_period).alias("next_period"),
+        *[F.min(c).over(before).alias(c) for c in STATIC_COLUMNS],
+        F.coalesce(total, F.lit(0.0)).cast("double").alias("total_spend"),
+        count.alias("txn_count"),
+        F.when(count > 0, total / count).alias("avg_txn_amount"),
+        F.max("most").over(before).cast("double").alias("max_txn_amount"),
+        breadth("groups").alias("n_merchant_groups"),
+        breadth("countries").alias("n_countries"),
+        F.max("last").over(before).alias("last_txn_date"),
+    ).where(F.col("period") < len(dates))
+    # What is known after a period holds at each date up to the customer's next active period.
+    held = F.explode(F.sequence("period", F.least("next_period", F.lit(len(dates))) - 1)).alias("at")
+    known = known.select("*", held).withColumn("active_next", F.col("next_period") == F.col("at") + 1).withColumn("snapshot", F.get(cuts, F.col("at")))
+    known = known.join(F.broadcast(as_of.withColumnRenamed("period", "at")), "at")  # a row per date
+    return derive_customer_columns(known, F.col("as_of"), keep=("snapshot", "active_next"))

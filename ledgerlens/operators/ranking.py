@@ -3,15 +3,18 @@
 An unpartitioned window or a big `orderBy().limit()` funnels every row
 through one task. These helpers find order statistics by repeated
 histograms instead: each pass is a distributed aggregate whose result has
-at most `bins` rows, and the driver only narrows an interval.
+at most `bins` + 2 rows, and the driver only narrows an interval. Infinite
+values and NaN take their places at the ends of the order, NaN last.
 """
 
 from __future__ import annotations
 
+import math
+import sys
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,12 +27,32 @@ class KthLargest:
     sum_above: float
 
 
+def _bucket(lo: Column, hi: Column, bins: int) -> Column:
+    """Histogram bucket of v between lo and hi, which are unequal.
+
+    Both ends have a bucket of their own, so every pass narrows the interval, whatever
+    the values are. Infinite values and NaN (the largest of all) can only be ends.
+    """
+    v, most = F.col("v"), sys.float_info.max
+    low, high = F.greatest(lo, F.lit(-most)), F.least(hi, F.lit(most))
+    step = F.floor(F.try_divide(v / 2 - low / 2, (high / bins - low / bins) / 2))
+    inner = F.greatest(F.lit(0), F.least(F.coalesce(step, F.lit(0)), F.lit(bins - 1))) + 1
+    return F.when(v <= lo, 0).when(v >= hi, bins + 1).otherwise(inner).cast("int")
+
+
+def _settled(lo: float, hi: float) -> bool:
+    return lo == hi or math.isnan(lo) and math.isnan(hi)
+
+
+def _between(lo: float, hi: float, share: float) -> float:
+    """The value at `share` of the way from lo to hi; both may be infinite."""
+    return lo if share == 0 or _settled(lo, hi) else lo + share * (hi - lo)
+
+
 def _histogram(weighted: DataFrame, lo: float, hi: float, bins: int) -> list:
-    width = (hi - lo) / bins
-    b = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(bins - 1))
     return (
         weighted.where(F.col("v").between(lo, hi))
-        .groupBy(b.alias("b"))
+        .groupBy(_bucket(F.lit(lo), F.lit(hi), bins).alias("b"))
         .agg(
             F.sum("w").alias("n"),
             F.sum(F.col("v") * F.col("w")).alias("s"),
@@ -57,7 +80,7 @@ def kth_largest(df: DataFrame, col: str, k: int, bins: int = 4096) -> KthLargest
         if k < 1 or total < k:
             return KthLargest(None, int(total), 0.0)
         above_n, above_s = 0, 0.0
-        while lo != hi:
+        while not _settled(lo, hi):
             rows = sorted(_histogram(weighted, lo, hi, bins), key=lambda r: r["b"], reverse=True)
             for r in rows:
                 if above_n + r["n"] >= k:
@@ -170,7 +193,7 @@ def order_statistics(df: DataFrame, col: str, ks: list[int], bins: int = 4096) -
         while True:
             open_ = {k: t for k, t in targets.items() if k not in found}
             for k, (lo, hi, _) in list(open_.items()):
-                if lo == hi:
+                if _settled(lo, hi):
                     found[k] = lo
                     del open_[k]
             if not open_:
@@ -178,8 +201,7 @@ def order_statistics(df: DataFrame, col: str, ks: list[int], bins: int = 4096) -
             spec = spark.createDataFrame(
                 [(k, float(lo), float(hi)) for k, (lo, hi, _) in open_.items()], "k long, lo double, hi double"
             )
-            width = (F.col("hi") - F.col("lo")) / F.lit(bins)
-            b = F.least(F.floor((F.col("v") - F.col("lo")) / width).cast("int"), F.lit(bins - 1))
+            b = _bucket(F.col("lo"), F.col("hi"), bins)
             rows = (
                 weighted.join(F.broadcast(spec), (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
                 .groupBy("k", b.alias("b"))
@@ -213,7 +235,7 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list[float |
     for p in pos:
         i = int(p)
         lo, hi = vals[i + 1], vals[min(i + 2, n)]
-        out.append(lo + (p - i) * (hi - lo))
+        out.append(_between(lo, hi, p - i))
     return out
 
 
@@ -248,7 +270,7 @@ def grouped_quantiles(
         gtype = long.schema[group].dataType.simpleString()
         while True:
             for key, (lo, hi, _) in state.items():
-                if key not in found and lo == hi:
+                if key not in found and _settled(lo, hi):
                     found[key] = lo
             open_ = {key: st for key, st in state.items() if key not in found}
             if not open_:
@@ -257,8 +279,7 @@ def grouped_quantiles(
                 [(g, k, float(lo), float(hi)) for (g, k), (lo, hi, _) in open_.items()],
                 f"g {gtype}, k long, lo double, hi double",
             )
-            width = (F.col("hi") - F.col("lo")) / F.lit(bins)
-            b = F.least(F.floor((F.col("v") - F.col("lo")) / width).cast("int"), F.lit(bins - 1))
+            b = _bucket(F.col("lo"), F.col("hi"), bins)
             cond = (weighted["g"] == spec["g"]) & (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
             rows = (
                 weighted.join(F.broadcast(spec), cond)
@@ -284,7 +305,7 @@ def grouped_quantiles(
                 pos = p * (n - 1)
                 i = int(pos)
                 lo, hi = found[(g, i + 1)], found[(g, min(i + 2, n))]
-                vals.append(lo + (pos - i) * (hi - lo))
+                vals.append(_between(lo, hi, pos - i))
             out[g] = vals
         return out
     finally:

@@ -29,10 +29,10 @@ from ledgerlens.operators import evaluation as ev
 from ledgerlens.operators import models as mdl
 from ledgerlens.operators import prep
 from ledgerlens.operators import segmentation as seg
-from ledgerlens.operators.features import cltv_target
+from ledgerlens.operators.features import cltv_target, features_at
 from ledgerlens.operators.splitting import stratified_split as strat_split
 from ledgerlens.operators.splitting import train_test_split as tt_split
-from ledgerlens.plans.ledger import customer_features_of
+from ledgerlens.plans.ledger import cleaned_ledger, customer_features_of
 from ledgerlens.plans.sqlparts import with_features
 from ledgerlens.session import work_path
 from ledgerlens.sources.tables import read_table, write_table
@@ -363,6 +363,39 @@ def churn_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.where(F.col("model") == winner).select(CUSTOMER_KEY, "churn_actual", "churn_proba")
 
 
+def churn_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that a customer goes quiet in the coming month, checked on the latest month.
+
+    The model learns from what was known two months before the ledger's end, and
+    which customers then had no row for a month. It scores all customers on what was
+    known one month before the end; nothing later enters a feature. The fitted
+    model is saved, with its recall, precision, F1 and ROC AUC on the scored customers.
+    """
+    ledger = cleaned_ledger(spark, data_dir)
+    as_of = F.max("txn_date")
+    earlier, later = ledger.agg(F.add_months(as_of, -2), F.add_months(as_of, -1)).first()
+    out = work_path(spark, "early_warning")
+    write_table(features_at(ledger.where(F.col(CUSTOMER_KEY).isNotNull()), [earlier, later]), out + "_features")
+    known = read_table(spark, out + "_features").withColumn("churn_risk", F.when(F.col("active_next"), 0).otherwise(1))
+    train, test = known.where(F.col("snapshot") == F.lit(earlier)), known.where(F.col("snapshot") == F.lit(later))
+    weights = prep.balanced_weights(train, "churn_risk").select("churn_risk", F.col("weight").alias("w"))
+    train = train.join(F.broadcast(weights), "churn_risk")
+    weight_sum = train.agg(F.sum("w")).first()[0]
+    if weight_sum is None:
+        log.info("early warning: no customer has rows before %s, so nothing can be learned", earlier)
+        return test.limit(0).select(CUSTOMER_KEY, F.col("churn_risk").alias("churn_actual"), F.lit(0.0).alias("churn_proba"))
+    forbidden = [c for c in CHURN_FORBIDDEN if c != "recency_days"]
+    inputs = mdl.fit_preparation(train, [*CHURN_NUMERIC, "recency_days"], MODEL_CATEGORICAL, forbidden)
+    model = mdl.fit_candidate(train, inputs, mdl.classifiers(MODEL, weight_sum)["logistic"])
+    model.write().overwrite().save(out + "_model")
+    write_table(mdl.predict_proba(model, test), out)
+    scored = read_table(spark, out)
+    named = scored.withColumn("model", F.lit("logistic"))
+    metrics = ev.classification_metrics(named).join(ev.roc_auc(named).select("model", "auc"), "model")
+    write_table(metrics.unpivot(["model"], ["recall", "precision", "f1", "auc"], "metric", "value"), out + "_metrics")
+    return scored
+
+
 def churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most negative and five most positive logistic coefficients, with input names."""
     train, _ = _churn_data(spark, data_dir)

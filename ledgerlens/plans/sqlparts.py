@@ -14,7 +14,8 @@ def _quote(values) -> str:
 
 
 def ordinal_date_sql(col: str) -> str:
-    n = f"TRY_CAST(NULLIF(regexp_extract(trim({col}), '^([0-9]+)(\\.[0-9]*)?$', 1), '') AS BIGINT)"
+    number = f"NULLIF(regexp_extract(trim({col}), '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$'), '')"
+    n = f"TRY_CAST(trunc(TRY_CAST({number} AS DOUBLE)) AS BIGINT)"
     return (
         f"CASE WHEN {n} BETWEEN 1000000 AND 9999999 AND {n} % 1000 BETWEEN 1 AND 366 "
         f"THEN CAST(make_date(CAST({n} // 1000 AS BIGINT), 1, 1) + CAST({n} % 1000 - 1 AS INTEGER) AS DATE) END"

@@ -1,7 +1,7 @@
 import math
 import random
 
-from ledgerlens.operators.ranking import kth_largest, running_sums, sum_of_largest
+from ledgerlens.operators.ranking import exact_quantiles, grouped_quantiles, kth_largest, order_statistics, running_sums, sum_of_largest
 from ledgerlens.operators.splitting import stratified_quotas, stratified_split, train_test_split
 
 
@@ -84,3 +84,18 @@ def test_running_sums_without_groups(spark):
     df = spark.createDataFrame([(float(i), 1) for i in range(50)], "v double, w long")
     got = sorted((r["v"], r["n"]) for r in running_sums(df, [], "v", {"n": "w"}, buckets=5).collect())
     assert got == [(float(i), i + 1) for i in range(50)]
+
+
+def test_infinite_and_nan_values_keep_their_place(spark):
+    inf, nan = math.inf, math.nan
+    values = [nan, inf, 1e308, 3.0, 2.5, 2.5, 5e-324, 0.0, -1e308, -inf, -inf, None]
+    df = spark.createDataFrame([(v, "g") for v in values], "x double, g string")
+    same = lambda a, b: a == b or math.isnan(a) and math.isnan(b)
+    ordered = values[:-1]  # largest first, as Spark orders them
+    for k in range(1, 12):
+        assert same(kth_largest(df, "x", k, bins=4).value, ordered[k - 1])
+    found = order_statistics(df, "x", list(range(1, 12)), bins=4)
+    assert all(same(found[k], ordered[-k]) for k in range(1, 12))
+    quantiles = grouped_quantiles(df, "g", "x", [0.0, 0.05, 0.5, 1.0])["g"]
+    assert quantiles[:3] == [-inf, -inf, 2.5] and math.isnan(quantiles[3])
+    assert exact_quantiles(df.where("x < 3"), "x", [0.5, 1.0]) == [0.0, 2.5]
