@@ -30,6 +30,7 @@ from ledgerlens.operators import models as mdl
 from ledgerlens.operators import prep
 from ledgerlens.operators import segmentation as seg
 from ledgerlens.operators.features import cltv_target, features_at
+from ledgerlens.operators.restarts import fit_restarts
 from ledgerlens.operators.splitting import stratified_split as strat_split
 from ledgerlens.operators.splitting import train_test_split as tt_split
 from ledgerlens.plans.ledger import cleaned_ledger, customer_features_of
@@ -160,7 +161,7 @@ def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     emb, _, _ = _embedding(spark, data_dir)
     points = seg.persist_points(emb)
     try:
-        model = seg.best_kmeans(points, 6, SEG.n_init, SEG.seed, SEG.max_iter)
+        model = fit_restarts(points, [6], SEG.n_init, SEG.seed, SEG.max_iter, seg.MAP_COLUMNS)[6]
         out = work_path(spark, "kmeans6")
         write_table(seg.kmeans_assign(model, points), out)
     finally:

@@ -4,6 +4,7 @@ import random
 import pytest
 
 from ledgerlens.operators import evaluation as ev
+from ledgerlens.operators import clustering_eval
 from ledgerlens.operators.clustering_eval import adjusted_rand_index, silhouette
 
 
@@ -94,18 +95,19 @@ def test_silhouette_of_small_segments_matches_brute_force(spark):
     df = spark.createDataFrame(rows, "customer_id_mask long, method string, segment int, pc1 double, pc2 double")
     got = {r["method"]: r for r in silhouette(df).collect()}
     for method in ("two", "three", "one"):
-        # Segments beyond some twenty points are summarised by cells.
-        assert got[method]["silhouette"] == pytest.approx(truth[method], abs=1e-9 if method == "three" else 0.01)
+        assert got[method]["silhouette"] == pytest.approx(truth[method], abs=1e-9)
         assert got[method]["n"] == 44
 
 
-def test_silhouette_of_skewed_segments_stays_close(spark):
+def test_silhouette_of_skewed_segments_stays_close(spark, monkeypatch):
     rng = random.Random(3)
     # Made-up heavy-tailed maps with a far outlier and many copies of one point.
     xy = [(rng.lognormvariate(0, 1.5), rng.gauss(0, 1) * rng.lognormvariate(0, 1)) for _ in range(700)] + [(500.0, -90.0)] + [(0.1, 0.1)] * 200
     labs = [0 if x < 1 else 1 if x < 4 else 2 for x, _ in xy]
     df = spark.createDataFrame([("m", s, *p) for p, s in zip(xy, labs)], "method string, segment int, pc1 double, pc2 double")
-    assert silhouette(df).first()["silhouette"] == pytest.approx(_brute_silhouette(xy, labs), abs=0.01)
+    assert silhouette(df).first()["silhouette"] == pytest.approx(_brute_silhouette(xy, labs), abs=1e-9)
+    monkeypatch.setattr(clustering_eval, "ANCHORS", 450)  # half of the points
+    assert silhouette(df).first()["silhouette"] == pytest.approx(_brute_silhouette(xy, labs), abs=0.03)
 
 
 def test_adjusted_rand_index_examples(spark):

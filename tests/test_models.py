@@ -7,6 +7,7 @@ from ledgerlens.config import ModelConfig
 from ledgerlens.numerics.ward import ward_labels
 from ledgerlens.operators import models as mdl
 from ledgerlens.operators import segmentation as seg
+from ledgerlens.operators.restarts import fit_restarts
 
 
 def _planted(spark, n=400, seed=0):
@@ -73,7 +74,7 @@ def _pure(df, label="segment"):
 def test_kmeans_and_ward_recover_planted_clusters(spark):
     df = _blobs(spark, [(0, 0), (10, 0), (0, 10)])
     points = seg.persist_points(df)
-    model = seg.best_kmeans(points, 3, n_init=3)
+    model = fit_restarts(points, [3], n_init=3)[3]
     assigned = seg.kmeans_assign(model, points).join(df, "customer_id_mask")
     assert _pure(assigned)
     ward = seg.ward_segments(points, 3, micro_clusters=50).join(df, "customer_id_mask")
@@ -91,8 +92,8 @@ def test_ward_merges_least_cost_pair():
 def test_kmeans_laws_nearest_centre_and_means(spark):
     df = _blobs(spark, [(0, 0), (4, 1), (1, 5)], n=40, seed=3)
     points = seg.persist_points(df)
-    model = seg.best_kmeans(points, 3, n_init=4)
-    centres = np.array(model.clusterCenters())
+    model = fit_restarts(points, [3], n_init=4)[3]
+    centres = model.centres
     rows = seg.kmeans_assign(model, points).join(df, "customer_id_mask").collect()
     xy = np.array([(r["pc1"], r["pc2"]) for r in rows])
     lab = np.array([r["segment"] for r in rows])
