@@ -17,6 +17,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import work_path
+from ledgerlens.sources.tables import read_table, write_table
+
 
 @dataclass(frozen=True)
 class KthLargest:
@@ -318,3 +321,19 @@ def column_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict
     long = sel.unpivot([], list(cols), "c", "x")
     got = grouped_quantiles(long, "c", "x", probs)
     return {c: got.get(c, [None] * len(probs)) for c in cols}
+
+
+def with_rank(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Number all rows from 1 in the given order, which must tell any two rows apart.
+
+    Rows are dealt into ranges of that order and written, so the ranges stay as they
+    are. A row's rank is its place in its range after the rows of earlier ranges;
+    no task sorts more than one range.
+    """
+    out = work_path(df.sparkSession, "ranges")
+    write_table(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), out)
+    rows = read_table(df.sparkSession, out)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # a row per range
+    sizes = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return rows.join(F.broadcast(sizes), "_range").select(*df.columns, (F.col("_before") + place).cast("bigint").alias(name))

@@ -101,6 +101,28 @@ def merchant_group_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.select(F.col("series").alias("merchant_group"), "month", "spend", "kind", "status")
 
 
+def merchant_group_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every merchant group's forecast, with the backtest errors of both methods and the one chosen."""
+    forecast, errors = _forecast(spark, data_dir, "merchant_group", False)
+    error = lambda method, name: F.max(F.when(F.col("method") == method, F.col(name))).alias(f"{name}_{method}")
+    errors = errors.groupBy("series").agg(
+        *[error(m, e) for m in ("ma", "arima") for e in ("rmse", "mape")], F.max(F.when(F.col("winner"), F.col("method"))).alias("chosen")
+    )
+    fitted = F.col("status") == "fitted"
+    return forecast.where("kind = 'forecast'").join(errors, "series", "left").select(
+        F.col("series").alias("merchant_group"), "month", "spend",
+        F.when(fitted & (F.col("chosen") == "arima"), "arima").otherwise("ma").alias("method"), "status", "rmse_ma", "mape_ma",
+        F.when(fitted, F.col("rmse_arima")).alias("rmse_arima"), F.when(fitted, F.col("mape_arima")).alias("mape_arima"),
+    )
+
+
+def book_forecast_choice(spark: SparkSession, data_dir: str) -> tuple[int, str | None]:
+    """How many months of the book's series count, and the method that its backtest chooses ('ma' or 'arima')."""
+    kept = _kept(spark, data_dir, None, True)
+    chosen = ts.forecast_errors(ts.backtest(ts.holdout_split(kept, CFG.test_months), CFG)).where("winner").first()
+    return kept.count(), chosen["method"] if chosen else None
+
+
 def forecast_run_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean monthly forecast next to the last actual month, per merchant group."""
     return ts.forecast_run_rate(merchant_group_forecast(spark, data_dir), "merchant_group")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import logging
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -22,6 +23,7 @@ from ledgerlens.config import (
     CLTV_NUMERIC,
     CUSTOMER_KEY,
     MODEL_CATEGORICAL,
+    ForecastConfig,
     ModelConfig,
     SegmentationConfig,
 )
@@ -30,9 +32,11 @@ from ledgerlens.operators import models as mdl
 from ledgerlens.operators import prep
 from ledgerlens.operators import segmentation as seg
 from ledgerlens.operators.features import cltv_target, features_at
+from ledgerlens.operators.ranking import with_rank
 from ledgerlens.operators.restarts import fit_restarts
 from ledgerlens.operators.splitting import stratified_split as strat_split
 from ledgerlens.operators.splitting import train_test_split as tt_split
+from ledgerlens.plans.forecasts import book_forecast_choice
 from ledgerlens.plans.ledger import cleaned_ledger, customer_features_of
 from ledgerlens.plans.sqlparts import with_features
 from ledgerlens.session import work_path
@@ -42,6 +46,7 @@ log = logging.getLogger(__name__)
 
 SEG = SegmentationConfig()
 MODEL = ModelConfig()
+FORECAST = ForecastConfig()
 IMPUTE_COLUMNS = ("credit_limit", "month_end_bal", "monthly_payment", "age", "credit_utilisation", "payment_ratio")
 
 
@@ -110,7 +115,11 @@ def yeo_johnson_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _embedding(spark: SparkSession, data_dir: str) -> tuple[DataFrame, seg.Embedding, DataFrame]:
-    cust = materialized_customers(spark, data_dir)
+    return _embedded(materialized_customers(spark, data_dir))
+
+
+def _embedded(cust: DataFrame) -> tuple[DataFrame, seg.Embedding, DataFrame]:
+    spark = cust.sparkSession
     emb = seg.fit_embedding(cust, SEG)
     out = work_path(spark, "segment_map")
     write_table(emb.transform(cust).select(CUSTOMER_KEY, *seg.MAP_COLUMNS), out)
@@ -186,7 +195,12 @@ def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     The fitted preparation and clustering are saved as one PipelineModel and
     the silhouette per k is written beside it.
     """
-    emb_df, emb, cust = _embedding(spark, data_dir)
+    return _segmented(materialized_customers(spark, data_dir))
+
+
+def _segmented(cust: DataFrame) -> DataFrame:
+    spark = cust.sparkSession
+    emb_df, emb, _ = _embedded(cust)
     points = seg.persist_points(emb_df)
     try:
         scores, k, model = seg.select_k(points, SEG)
@@ -232,8 +246,19 @@ def ward_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- lifetime value -----------------------------------------------------------------
 
 
-def _cltv_data(spark: SparkSession, data_dir: str):
-    cust = cltv_target(materialized_customers(spark, data_dir), MODEL_REVENUE_RATE)
+@dataclass(frozen=True)
+class Selection:
+    """The winner among fitted candidates, the holdout predictions of all, and how many customers it learned from and was held to."""
+
+    name: str
+    model: PipelineModel
+    scored: DataFrame
+    n_train: int
+    n_test: int
+
+
+def _cltv_data(cust: DataFrame):
+    cust = cltv_target(cust, MODEL_REVENUE_RATE)
     split = tt_split(cust, CUSTOMER_KEY, MODEL.test_size, MODEL.seed).persist(StorageLevel.MEMORY_AND_DISK)
     return split.where(F.col("role") == "train"), split.where(F.col("role") == "test")
 
@@ -247,7 +272,7 @@ def _fit_cltv(train: DataFrame, name: str) -> tuple:
 
 
 def _cltv_candidate(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    train, test = _cltv_data(spark, data_dir)
+    train, test = _cltv_data(materialized_customers(spark, data_dir))
     model, _ = _fit_cltv(train, name)
     return mdl.predict_regression(model, test)
 
@@ -273,7 +298,13 @@ def cltv_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     Saves the winning pipeline and writes R-squared, MAE and RMSE per
     candidate and the winner as a long metrics table.
     """
-    train, test = _cltv_data(spark, data_dir)
+    best = _select_cltv(materialized_customers(spark, data_dir))
+    return best.scored.where(F.col("model") == best.name).select(CUSTOMER_KEY, "cltv_actual", "cltv_pred")
+
+
+def _select_cltv(cust: DataFrame) -> Selection:
+    spark = cust.sparkSession
+    train, test = _cltv_data(cust)
     preds, models = None, {}
     for name in ("linear", "random_forest", "gradient_boosting"):
         models[name], _ = _fit_cltv(train, name)
@@ -293,12 +324,12 @@ def cltv_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("cltv").alias("track"), "model", "metric", "value"
     )
     write_table(long.unionByName(scored.sparkSession.createDataFrame([("cltv", winner, "winner", 1.0)], long.schema)), out + "_metrics")
-    return scored.where(F.col("model") == winner).select(CUSTOMER_KEY, "cltv_actual", "cltv_pred")
+    return Selection(winner, models[winner], scored, train.count(), test.count())
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest impurity importances of the lifetime-value forest, with input names."""
-    train, _ = _cltv_data(spark, data_dir)
+    train, _ = _cltv_data(materialized_customers(spark, data_dir))
     model, p = _fit_cltv(train, "random_forest")
     rows = mdl.feature_importance(model, p.feature_names, 10)
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
@@ -307,8 +338,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- inactivity ---------------------------------------------------------------------
 
 
-def _churn_data(spark: SparkSession, data_dir: str):
-    cust = materialized_customers(spark, data_dir)
+def _churn_data(cust: DataFrame):
     split = strat_split(cust, CUSTOMER_KEY, "churn_risk", MODEL.test_size, MODEL.seed)
     train = split.where(F.col("role") == "train")
     weights = prep.balanced_weights(train, "churn_risk").select("churn_risk", F.col("weight").alias("w"))
@@ -324,13 +354,13 @@ def _fit_churn(train: DataFrame, name: str):
 
 def churn_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-balanced L2 logistic regression, holdout probabilities."""
-    train, test = _churn_data(spark, data_dir)
+    train, test = _churn_data(materialized_customers(spark, data_dir))
     return mdl.predict_proba(_fit_churn(train, "logistic")[0], test)
 
 
 def churn_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-balanced 300-tree random forest, holdout probabilities."""
-    train, test = _churn_data(spark, data_dir)
+    train, test = _churn_data(materialized_customers(spark, data_dir))
     return mdl.predict_proba(_fit_churn(train, "random_forest")[0], test)
 
 
@@ -340,7 +370,13 @@ def churn_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     Saves the winning pipeline and writes recall, precision, F1, ROC AUC and
     the confusion counts of each candidate as a long metrics table.
     """
-    train, test = _churn_data(spark, data_dir)
+    best = _select_churn(materialized_customers(spark, data_dir))
+    return best.scored.where(F.col("model") == best.name).select(CUSTOMER_KEY, "churn_actual", "churn_proba")
+
+
+def _select_churn(cust: DataFrame) -> Selection:
+    spark = cust.sparkSession
+    train, test = _churn_data(cust)
     preds, models = None, {}
     for name in ("logistic", "random_forest"):
         models[name], _ = _fit_churn(train, name)
@@ -361,7 +397,51 @@ def churn_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     long = wide.unpivot(["model"], ["recall", "precision", "f1", "auc", "tn", "fp", "fn", "tp"], "metric", "value")
     long = long.select(F.lit("churn").alias("track"), "model", "metric", "value")
     write_table(long.unionByName(spark.createDataFrame([("churn", winner, "winner", 1.0)], long.schema)), out + "_metrics")
-    return scored.where(F.col("model") == winner).select(CUSTOMER_KEY, "churn_actual", "churn_proba")
+    return Selection(winner, models[winner], scored, train.count(), test.count())
+
+
+def customer_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment, chance of going quiet and predicted value of every customer, ranked by the value at risk.
+
+    All models learn from one customer table, and each track's winner scores the
+    whole of it. The retention team works down the ranks.
+    """
+    cust = materialized_customers(spark, data_dir)
+    churn, value = _select_churn(cust).model, _select_cltv(cust).model
+    segments = _segmented(cust).select(CUSTOMER_KEY, "segment")
+    chance = mdl.predict_proba(churn, cust).select(CUSTOMER_KEY, "churn_proba")
+    worth = value.transform(cust).select(CUSTOMER_KEY, F.col("prediction").alias("cltv_pred"))
+    scored = segments.join(chance, CUSTOMER_KEY).join(worth, CUSTOMER_KEY)
+    scored = scored.withColumn("value_at_risk", F.col("churn_proba") * F.col("cltv_pred"))
+    return with_rank(scored, [F.desc("value_at_risk"), F.asc(CUSTOMER_KEY)], "risk_rank")
+
+
+def training_run_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every modelling track and record what it ran with, so that its scores can be traced to a run."""
+    cust = materialized_customers(spark, data_dir)
+    value, churn = _select_cltv(cust), _select_churn(cust)
+    months, method = book_forecast_choice(spark, data_dir)
+    sizes = lambda run, inputs: {"n_features": len(inputs) + len(MODEL_CATEGORICAL), "n_train": run.n_train, "n_test": run.n_test}
+    tracks = {
+        "segmentation": {f"feature_{i}": name for i, name in enumerate(SEG.features)} | {"pca_components": SEG.n_components},
+        "regression": {"revenue_rate": MODEL_REVENUE_RATE, **sizes(value, CLTV_NUMERIC), "best_model": value.name},
+        "classification": {
+            **sizes(churn, CHURN_NUMERIC),
+            "positive_rate": cust.agg(F.avg("churn_risk")).first()[0],
+            "best_model": {"logistic": "logistic_regression"}.get(churn.name, churn.name),
+        },
+        "forecasting": {
+            "arima_order": "(1, 1, 1)", "ma_window": FORECAST.window, "test_months": FORECAST.test_months, "horizon": FORECAST.horizon,
+            "n_months": months, "best_method": {"ma": "moving_average"}.get(method, method),
+        },
+    }
+    rows = [
+        (track, name, None if isinstance(v, str) or v is None else float(v), v if isinstance(v, str) else None)
+        for track, parameters in tracks.items() for name, v in parameters.items()
+    ]
+    out = work_path(spark, "run_parameters")
+    write_table(spark.createDataFrame(rows, "track string, parameter string, number double, text_value string").coalesce(1), out)
+    return read_table(spark, out)
 
 
 def churn_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,14 +479,14 @@ def churn_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most negative and five most positive logistic coefficients, with input names."""
-    train, _ = _churn_data(spark, data_dir)
+    train, _ = _churn_data(materialized_customers(spark, data_dir))
     model, p = _fit_churn(train, "logistic")
     return spark.createDataFrame(mdl.coefficient_extremes(model, p.feature_names, 5), "direction string, rank int, feature string, coefficient double")
 
 
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a fitted churn pipeline, reload it, and score every customer in one batch job."""
-    train, _ = _churn_data(spark, data_dir)
+    train, _ = _churn_data(materialized_customers(spark, data_dir))
     model, _ = _fit_churn(train, "logistic")
     out = work_path(spark, "churn_scoring_model")
     model.write().overwrite().save(out)
