@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.config import CUSTOMER_KEY
+from ledgerlens.config import CHURN_NUMERIC, CLTV_NUMERIC, CUSTOMER_KEY, ForecastConfig, ModelConfig, SegmentationConfig
 from ledgerlens.operators import clustering_eval as ce
 from ledgerlens.operators import evaluation as ev
 from ledgerlens.plans.ledger import customer_features_of
@@ -264,8 +264,23 @@ FROM sz LEFT JOIN sc USING (method) LEFT JOIN ari USING (method)
 """
 
 
+def track_parameters() -> dict[str, dict[str, float | str]]:
+    """What each modelling track runs with, by track."""
+    seg, model, forecast = SegmentationConfig(), ModelConfig(), ForecastConfig()
+    shared = {"test_size": model.test_size, "seed": model.seed, "trees": model.trees, "max_depth": model.max_depth}
+    return {
+        "segmentation": {"features": ",".join(seg.features), "pca_components": seg.n_components, "k_min": seg.k_min, "k_max": seg.k_max, "restarts": seg.n_init, "seed": seg.seed},
+        "cltv": shared | {"inputs": ",".join(CLTV_NUMERIC), "boosting_trees": model.gbt_iter, "boosting_depth": model.gbt_depth},
+        "churn": shared | {"inputs": ",".join(CHURN_NUMERIC)},
+        "forecasting": {"arima_order": "(1, 1, 1)", "ma_window": forecast.window, "test_months": forecast.test_months, "horizon": forecast.horizon},
+    }
+
+
 def metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every track's scores as one long (track, model, metric, value) table, written as JSON and reloaded.
+    """Every track's parameters and scores as one long table, written as JSON and reloaded.
+
+    A row is a score of a model or a parameter that its whole track ran with (model is
+    NULL then); text values stand in text_value. run_id links the scores to their run's parameters.
 
     Churn and lifetime-value scores come from the stored holdout tables,
     segmentation scores from the stored assignments, and forecasting scores
@@ -296,5 +311,12 @@ def metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select(F.lit("forecasting").alias("track"), F.col("method").alias("model"), "metric", "value")
     long = churn_long.unionByName(cltv_long).unionByName(seg_long).unionByName(fc_long)
     out = work_path(spark, "metrics")
-    long.write.mode("overwrite").json(out)
-    return spark.read.schema("track string, model string, metric string, value double").json(out)
+    parameters = spark.createDataFrame(
+        [(track, name, *((None, v) if isinstance(v, str) else (float(v), None))) for track, own in track_parameters().items() for name, v in own.items()],
+        "track string, parameter string, value double, text_value string",
+    ).select("track", F.lit(None).cast("string").alias("model"), F.lit("parameter").alias("kind"), F.col("parameter").alias("metric"), "value", "text_value")
+    scores = long.select("track", "model", F.lit("score").alias("kind"), "metric", "value", F.lit(None).cast("string").alias("text_value"))
+    run_id = F.lit(out.rsplit("-", 1)[-1]).alias("run_id")
+    rows = scores.unionByName(parameters).select(run_id, "*")
+    rows.write.mode("overwrite").json(out)
+    return spark.read.schema(rows.schema).json(out)

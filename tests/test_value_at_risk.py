@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ranking import with_rank
-from ledgerlens.plans import forecasts, ledger, modelling
+from ledgerlens.plans import evaluations, forecasts, ledger, modelling
 
 
 @pytest.fixture
@@ -53,3 +53,11 @@ def test_group_forecasts_carry_their_backtest(spark, sf001):
             assert r["method"] == "ma" and r["rmse_arima"] is None and r["mape_arima"] is None
         else:
             assert r["method"] == ("arima" if r["rmse_arima"] < r["rmse_ma"] else "ma")
+
+
+def test_every_score_leads_to_its_runs_parameters(spark, sf001):
+    got = evaluations.metrics_table(spark, sf001).collect()
+    parameters = {(r["run_id"], r["track"]) for r in got if r["kind"] == "parameter"}
+    scores = [r for r in got if r["kind"] == "score"]
+    assert {r["track"] for r in scores} == {"segmentation", "cltv", "churn", "forecasting"}
+    assert all((r["run_id"], r["track"]) in parameters and r["model"] for r in scores)
