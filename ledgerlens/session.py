@@ -55,15 +55,6 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/ledgerlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_dir(path: str) -> str:
-    """Strip a file: scheme so local helpers can open a path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 _SHIPPED: set[str] = set()
 
 
