@@ -3,7 +3,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from ledgerlens.numerics.arima import arima111_forecast, fit_arma11
+from ledgerlens.numerics.arima import arima111_forecast, filtered, fit_arma11
 from ledgerlens.operators import timeseries as ts
 
 
@@ -62,6 +62,43 @@ def test_arima_recovers_planted_coefficients():
     assert np.all(np.abs(fc - true) < 1.0)
 
 
+def _arma11(phi, theta, n, seed):
+    e = np.random.default_rng(seed).normal(size=n + 50)
+    x = np.zeros(n + 50)
+    for t in range(1, n + 50):
+        x[t] = phi * x[t - 1] + e[t] + theta * e[t - 1]
+    return x[50:]
+
+
+@pytest.mark.parametrize("phi, theta", [(0.6, 0.3), (-0.5, 0.8), (0.9, -0.4), (0.0, 0.0)])
+def test_arima_likelihood_equals_the_normal_density(phi, theta):
+    x = _arma11(phi, theta, 12, 3)
+    lags = np.abs(np.subtract.outer(np.arange(13), np.arange(13)))
+    first = (1 + phi * theta) * (phi + theta) / (1 - phi**2)
+    cov = np.where(lags == 0, (1 + 2 * phi * theta + theta**2) / (1 - phi**2), first * phi ** np.maximum(lags - 1.0, 0))
+    known = cov[:12, :12]
+    noise = x @ np.linalg.solve(known, x) / 12
+    value, expected = filtered(x, phi, theta)
+    assert value == pytest.approx(12 * np.log(noise) + np.linalg.slogdet(known)[1])
+    assert expected == pytest.approx(cov[12, :12] @ np.linalg.solve(known, x))
+
+
+def test_arima_fit_is_at_least_as_likely_as_least_squares():
+    pairs = [(p, q) for p in np.linspace(-0.95, 0.95, 39) for q in np.linspace(-0.95, 0.95, 39)]
+    for seed in range(5):
+        x = _arma11(0.7, -0.2, 24, seed)
+
+        def squares(phi, theta):
+            error, total = 0.0, 0.0
+            for before, now in zip(x, x[1:]):
+                error = now - phi * before - theta * error
+                total += error**2
+            return total
+
+        least = min(pairs, key=lambda pair: squares(*pair))
+        assert filtered(x, *fit_arma11(x))[0] <= filtered(x, *least)[0] + 1e-9
+
+
 def test_arima_groups_fall_back_for_short_or_constant(spark):
     rows = _series(spark, [5, 5, 5, 5, 5, 5, 5], name="flat").unionByName(_series(spark, [1, 2, 3], name="short"))
     out = {r["series"]: r for r in ts.arima_forecast(rows, 3).where("step = 1").collect()}
