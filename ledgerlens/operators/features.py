@@ -134,7 +134,7 @@ def features_at(txn: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
     (after the last date: any later row).
     """
     dates = sorted(set(dates))
-    cuts = F.array(*[F.lit(d) for d in dates])
+    cuts = F.array(*[F.lit(d) for d in dates]).cast("array<date>")
     rows = txn.where("txn_date IS NOT NULL").withColumn("period", F.size(F.filter(cuts, lambda c: c <= F.col("txn_date"))))
     latest = rows.groupBy("period").agg(F.max("txn_date").alias("latest"))
     so_far = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, 0)  # a row per period

@@ -211,34 +211,31 @@ def fit_levels(df: DataFrame, col: str, drop_last: bool = False) -> IndicatorMod
     return IndicatorModel(inputCol=col, levels=[str(v) for v in levels], dropLevels=[str(levels[-1])] if drop_last and levels else [])
 
 
-def fit_yeo_johnson(
-    df: DataFrame, cols: Sequence[str], lo: float = -5.0, hi: float = 5.0, points: int = 41, refinements: int = 3
-) -> YeoJohnsonModel:
-    """Maximum-likelihood Yeo-Johnson exponents, every column and grid point scored in one job per round.
-
-    Rows are unpivoted to (column, x) and paired with that column's grid of
-    exponents; a grouped aggregate with map-side partials returns the
-    variance of the transformed values per (column, exponent), so the shuffle
-    carries a few hundred rows per task. The profile log-likelihood
-    -n/2 ln(var_pop(y)) + (l - 1) sum(sign(x) log1p(|x|)) picks the best grid
-    point; each round narrows the grid around it, and widens it when the best
-    point is on an edge. A constant column keeps l = 1.
+def fit_yeo_johnson(df: DataFrame, cols: Sequence[str]) -> YeoJohnsonModel:
+    """Learn the maximum-likelihood Yeo-Johnson exponent of each column; a constant column keeps 1."""
+    found = yeo_johnson_exponents(_long_values(df, list(cols)))
+    return YeoJohnsonModel(inputCols=list(cols), a=[found.get(c, 1.0) for c in cols])
+
+
+def yeo_johnson_exponents(long: DataFrame, lo: float = -5.0, hi: float = 5.0, points: int = 41, refinements: int = 3) -> dict[str, float]:
+    """Maximum-likelihood Yeo-Johnson exponent of the values x of each sample c, all samples and grid points in one job per round.
+
+    Rows are paired with their sample's grid of exponents; a grouped aggregate
+    with map-side partials returns the variance of the transformed values per
+    (sample, exponent), so the shuffle carries one row for each of these per task. The
+    profile log-likelihood -n/2 ln(var_pop(y)) + (l - 1) sum(sign(x) log1p(|x|))
+    picks the best grid point; each round narrows the grid around it, and widens
+    it when the best point is on an edge. Constant samples have no entry.
     """
-    cols = list(cols)
-    long = _long_values(df, cols)
     base = {
         r["c"]: r
         for r in long.groupBy("c")
         .agg(F.count("x").alias("n"), F.var_pop("x").alias("v"), F.sum(F.signum("x") * F.log1p(F.abs("x"))).alias("s"))
         .collect()
     }
-    best = {c: 1.0 for c in cols}
-    grids = {}
-    for c in cols:
-        r = base.get(c)
-        if r is not None and r["n"] and r["v"]:
-            grids[c] = [float(v) for v in np.linspace(lo, hi, points)]
-    spark = df.sparkSession
+    best: dict[str, float] = {}
+    grids = {c: [float(v) for v in np.linspace(lo, hi, points)] for c, r in base.items() if r["v"]}
+    spark = long.sparkSession
     for _ in range(refinements + 1):
         if not grids:
             break
@@ -271,7 +268,7 @@ def fit_yeo_johnson(
             else:
                 nxt[c] = [float(v) for v in np.linspace(gs[j] - step, gs[j] + step, 21)]
         grids = nxt
-    return YeoJohnsonModel(inputCols=cols, a=[float(best[c]) for c in cols])
+    return best
 
 
 def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -279,6 +276,16 @@ def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return sel.unpivot([], list(cols), "c", "x").where(F.col("x").isNotNull())
 
 
+def leading_axes(cov: np.ndarray, k: int) -> np.ndarray:
+    """The k eigenvectors of largest variance as rows, each signed so its largest loading is positive."""
+    vals, vecs = np.linalg.eigh(cov)
+    load = vecs[:, np.argsort(vals)[::-1][:k]].T
+    for row in load:
+        if row[np.argmax(np.abs(row))] < 0:
+            row *= -1
+    return load
+
+
 def fit_pca(df: DataFrame, cols: Sequence[str], k: int = 2, output: Sequence[str] = ("pc1", "pc2")) -> ProjectionModel:
     """Leading k eigenvectors of the covariance matrix, each signed so its largest loading is positive.
 
@@ -295,12 +302,7 @@ def fit_pca(df: DataFrame, cols: Sequence[str], k: int = 2, output: Sequence[str
     for i in range(d):
         for j in range(i, d):
             cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] or 0.0
-    vals, vecs = np.linalg.eigh(cov)
-    order = np.argsort(vals)[::-1][:k]
-    load = vecs[:, order].T
-    for j in range(k):
-        if load[j, np.argmax(np.abs(load[j]))] < 0:
-            load[j] = -load[j]
+    load = leading_axes(cov, k)
     return ProjectionModel(
         inputCols=cols, outputCols=list(output)[:k], means=[float(row[f"m{i}"] or 0.0) for i in range(d)], loadings=[float(v) for v in load.ravel()]
     )
