@@ -7,15 +7,16 @@ persisted, prepared training set; each fit is a distributed MLlib job.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark import SparkContext, StorageLevel
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,6 +64,43 @@ def fit_preparation(
     return Preparation(stages, names)
 
 
+@dataclass(frozen=True)
+class MeanBoosting:
+    """Gradient boosting on squared loss that starts from the mean label and adds every tree at the learning rate.
+
+    `GBTRegressor` gives its first tree full weight, whatever the rate. Here the first
+    tree is a lone leaf, the mean; each later one is fitted to what the trees before it
+    leave of the label. These rests come from the features and the model so far, so no
+    state is kept between rounds that a lost executor could take with it.
+    """
+
+    label: str
+    trees: int
+    depth: int
+    rate: float
+    seed: int
+
+    def fit(self, prepared: DataFrame) -> GBTRegressionModel:
+        rows = prepared.select("features", F.col(self.label).cast("double").alias("rest"))
+        trees = [DecisionTreeRegressor(labelCol="rest", maxDepth=0, seed=self.seed).fit(rows)]
+        learner = DecisionTreeRegressor(labelCol="rest", maxDepth=self.depth, seed=self.seed)
+        for _ in range(self.trees):
+            so_far = self._ensemble(trees).transform(rows)
+            trees.append(learner.fit(so_far.select("features", (F.col("rest") - F.col("prediction")).alias("rest"))))
+        return self._ensemble(trees)
+
+    def _ensemble(self, trees: list) -> GBTRegressionModel:
+        """The first tree plus the others at the learning rate, as a model that saves and loads like any other."""
+        sc = SparkContext.getOrCreate()
+        jvm, gateway = sc._jvm, sc._gateway
+        parts = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, len(trees))
+        weights = gateway.new_array(jvm.double, len(trees))
+        for i, tree in enumerate(trees):
+            parts[i], weights[i] = tree._java_obj, self.rate if i else 1.0
+        name = f"MeanBoosting_{uuid.uuid4().hex[:12]}"
+        return GBTRegressionModel(jvm.org.apache.spark.ml.regression.GBTRegressionModel(name, parts, weights))
+
+
 def regressors(cfg: ModelConfig, label: str = "cltv") -> dict:
     """The three lifetime-value candidates, in tie-breaking order."""
     return {
@@ -70,9 +108,7 @@ def regressors(cfg: ModelConfig, label: str = "cltv") -> dict:
         "random_forest": RandomForestRegressor(
             labelCol=label, numTrees=cfg.trees, featureSubsetStrategy="all", maxDepth=cfg.max_depth, seed=cfg.seed
         ),
-        "gradient_boosting": GBTRegressor(
-            labelCol=label, maxIter=cfg.gbt_iter, maxDepth=cfg.gbt_depth, stepSize=cfg.gbt_step, lossType="squared", seed=cfg.seed
-        ),
+        "gradient_boosting": MeanBoosting(label, cfg.gbt_iter, cfg.gbt_depth, cfg.gbt_step, cfg.seed),
     }
 
 

@@ -42,6 +42,17 @@ def test_boosting_beats_constant(spark):
     assert r2 > 0.5
 
 
+def test_boosting_starts_from_the_mean_and_learns_at_its_rate(spark, tmp_path):
+    # Each of three trees takes a tenth of what is left between the mean, 4, and the two levels, 0 and 6.
+    df = spark.createDataFrame([(1, 0.0, 0.0), (2, 1.0, 6.0), (3, 1.0, 6.0)], "customer_id_mask long, a double, cltv double")
+    p = mdl.fit_preparation(df, ["a"], [])
+    model = mdl.fit_candidate(df, p, mdl.regressors(ModelConfig(gbt_iter=3))["gradient_boosting"])
+    model.write().save(f"{tmp_path}/m")
+    for fitted in (model, PipelineModel.load(f"{tmp_path}/m")):
+        found = [r["pred"] for r in mdl.predict_regression(fitted, df).orderBy("customer_id_mask").collect()]
+        assert found == pytest.approx([4 * 0.9**3, 6 - 2 * 0.9**3, 6 - 2 * 0.9**3])
+
+
 def test_logistic_scores_survive_save_and_load(spark, tmp_path):
     df = _planted(spark).withColumn("w", F.lit(1.0))
     p = mdl.fit_preparation(df, ["a", "b"], ["relationship"])
