@@ -337,3 +337,32 @@ def with_rank(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     sizes = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     return rows.join(F.broadcast(sizes), "_range").select(*df.columns, (F.col("_before") + place).cast("bigint").alias(name))
+
+
+def keyed_quantiles(df: DataFrame, key: str, value: str, middles: dict[str, float]) -> DataFrame:
+    """For each key, the values on both sides of every interpolated quantile position q * (n - 1), as a table.
+
+    `middles` names the quantiles. Returns the key and for each name a struct (low, high,
+    part): the quantile lies that part of the way from low to high. Works for any number of
+    keys, and a key may hold any share of the rows: equal values are counted first,
+    then dealt into ranges of (key, value), so a task sees a range and never a whole
+    key. Rows without key or value don't count.
+    """
+    counted = df.where(F.col(key).isNotNull() & F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    out = work_path(df.sparkSession, "value_ranges")
+    write_table(counted.repartitionByRange(key, value).withColumn("_range", F.spark_partition_id()), out)
+    counted = read_table(df.sparkSession, out)
+    of_key = Window.partitionBy(key)  # a row per range that the key reaches into
+    parts = counted.groupBy(key, "_range").agg(F.sum("_n").alias("_in_range")).select(
+        key, "_range",
+        F.coalesce(F.sum("_in_range").over(of_key.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.sum("_in_range").over(of_key).alias("_rows"),
+    )
+    up_to = F.sum("_n").over(Window.partitionBy(key, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    placed = counted.withColumn("_up_to", up_to).join(parts, [key, "_range"]).withColumn("_up_to", F.col("_up_to") + F.col("_before"))
+    position = {name: F.lit(q) * (F.col("_rows") - 1) for name, q in middles.items()}
+    at = lambda place: F.min(F.when(F.col("_up_to") > place, F.col(value)))  # the value in that place, counted from 0
+    return placed.groupBy(key).agg(*[
+        F.struct(at(F.floor(p)).alias("low"), at(F.ceil(p)).alias("high"), F.first(p - F.floor(p)).alias("part")).alias(name)
+        for name, p in position.items()
+    ])
