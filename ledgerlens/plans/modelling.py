@@ -258,7 +258,8 @@ class Selection:
 
 
 def _cltv_data(cust: DataFrame):
-    cust = cltv_target(cust, MODEL_REVENUE_RATE)
+    """Training and holdout customers; their value so far is the target unless they bring one."""
+    cust = cust if "cltv" in cust.columns else cltv_target(cust, MODEL_REVENUE_RATE)
     split = tt_split(cust, CUSTOMER_KEY, MODEL.test_size, MODEL.seed).persist(StorageLevel.MEMORY_AND_DISK)
     return split.where(F.col("role") == "train"), split.where(F.col("role") == "test")
 
@@ -266,8 +267,8 @@ def _cltv_data(cust: DataFrame):
 MODEL_REVENUE_RATE = 0.02
 
 
-def _fit_cltv(train: DataFrame, name: str) -> tuple:
-    prep_ = mdl.fit_preparation(train, CLTV_NUMERIC, MODEL_CATEGORICAL, CLTV_FORBIDDEN, drop_last_level=(name == "linear"))
+def _fit_cltv(train: DataFrame, name: str, numeric=CLTV_NUMERIC, forbidden=CLTV_FORBIDDEN) -> tuple:
+    prep_ = mdl.fit_preparation(train, numeric, MODEL_CATEGORICAL, forbidden, drop_last_level=(name == "linear"))
     return mdl.fit_candidate(train, prep_, mdl.regressors(MODEL)[name]), prep_
 
 
@@ -302,12 +303,12 @@ def cltv_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.scored.where(F.col("model") == best.name).select(CUSTOMER_KEY, "cltv_actual", "cltv_pred")
 
 
-def _select_cltv(cust: DataFrame) -> Selection:
+def _select_cltv(cust: DataFrame, numeric=CLTV_NUMERIC, forbidden=CLTV_FORBIDDEN) -> Selection:
     spark = cust.sparkSession
     train, test = _cltv_data(cust)
     preds, models = None, {}
     for name in ("linear", "random_forest", "gradient_boosting"):
-        models[name], _ = _fit_cltv(train, name)
+        models[name], _ = _fit_cltv(train, name, numeric, forbidden)
         p = mdl.predict_regression(models[name], test).select(
             F.lit(name).alias("model"), CUSTOMER_KEY, F.col("actual").alias("cltv_actual"), F.col("pred").alias("cltv_pred")
         )
@@ -477,6 +478,39 @@ def churn_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
+def customer_future_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The value that each customer is predicted to bring in the ledger's last three months, beside what came in.
+
+    The models learn from what was known six months before the ledger's end and the
+    value of the three months after that. The best on a holdout scores all customers on what
+    was known three months before the end; nothing later enters a feature. The fitted
+    model is saved, with its R-squared, MAE and RMSE on the scored customers.
+    """
+    ledger = cleaned_ledger(spark, data_dir)
+    as_of = F.max("txn_date")
+    earlier, later = ledger.agg(F.add_months(as_of, -6), F.add_months(as_of, -3)).first()
+    rows = ledger.where(F.col(CUSTOMER_KEY).isNotNull() & F.col("txn_date").isNotNull())
+    since = F.when(F.col("txn_date") >= F.lit(later), F.lit(later)).when(F.col("txn_date") >= F.lit(earlier), F.lit(earlier))
+    value = rows.groupBy(CUSTOMER_KEY, since.cast("date").alias("snapshot")).agg((MODEL_REVENUE_RATE * F.sum("amount")).alias("cltv"))
+    out = work_path(spark, "future_value")
+    known = features_at(rows, [d for d in (earlier, later) if d]).join(value, [CUSTOMER_KEY, "snapshot"], "left").fillna(0.0, ["cltv"])
+    write_table(known, out + "_features")
+    known = read_table(spark, out + "_features")
+    train, test = known.where(F.col("snapshot") == F.lit(earlier)), known.where(F.col("snapshot") == F.lit(later))
+    if train.isEmpty():
+        log.info("future value: no customer has rows before %s, so nothing can be learned", earlier)
+        return test.limit(0).select(CUSTOMER_KEY, F.col("cltv").alias("value_actual"), F.lit(0.0).alias("value_pred"))
+    # Earlier spending doesn't give away the target here.
+    spending = ("total_spend", "txn_count", "avg_txn_amount", "max_txn_amount")
+    best = _select_cltv(train, CLTV_NUMERIC + spending, [c for c in CLTV_FORBIDDEN if c not in spending])
+    best.model.write().overwrite().save(out + "_model")
+    write_table(mdl.predict_regression(best.model, test), out)
+    scored = read_table(spark, out)
+    named = scored.select(F.lit(best.name).alias("model"), CUSTOMER_KEY, F.col("actual").alias("cltv_actual"), F.col("pred").alias("cltv_pred"))
+    write_table(ev.regression_metrics(named), out + "_metrics")
+    return scored.select(CUSTOMER_KEY, F.col("actual").alias("value_actual"), F.col("pred").alias("value_pred"))
+
+
 def churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most negative and five most positive logistic coefficients, with input names."""
     train, _ = _churn_data(materialized_customers(spark, data_dir))
