@@ -124,3 +124,15 @@ def test_gmm_recovers_planted_clusters(spark):
     assert _pure(out)
     assert out.agg(F.min("probability")).first()[0] > 0.5
     points.unpersist()
+
+
+def test_all_restarts_of_a_mixture_share_their_passes(spark):
+    df = _blobs(spark, [(0, 0), (8, 0), (0, 8)], n=50, seed=5).persist()
+    jobs = []
+    for n_init in (1, 4):
+        spark.sparkContext.setJobGroup(f"mixture {n_init}", "restarts")
+        # A negative tolerance never ends a fit early.
+        seg.best_gmm(seg.persist_points(df), 3, n_init=n_init, tol=-1.0, max_iter=4)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"mixture {n_init}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] <= jobs[0]
