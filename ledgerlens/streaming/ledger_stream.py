@@ -15,15 +15,19 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ledgerlens.config import CUSTOMER_KEY
 from ledgerlens.operators.cleaning import prepare_ledger_rows
 
+#: Size in bytes of the files that one batch takes.
+BATCH_BYTES = 2**30
 
-def ledger_stream(spark: SparkSession, source_dir: str, schema: StructType, pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Parquet files of ledger extracts in a folder, read as a stream with a declared schema."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+
+def ledger_stream(spark: SparkSession, source_dir: str, schema: StructType, pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files of ledger extracts in a folder, read as a stream with a declared schema.
+
+    A batch takes the files that have arrived, up to BATCH_BYTES, or `files_per_batch` of them. Each
+    batch is compared with the stored rows of its extract times, so a backlog of
+    many small files should not become as many batches.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option("pathGlobFilter", pattern).option(*limit).parquet(source_dir)
 
 
 def new_rows(batch: DataFrame, batch_id: int, stored: str) -> DataFrame:
