@@ -42,3 +42,12 @@ def test_stream_matches_batch_across_batches_and_restart(spark, sf001, tmp_path)
     for r in batch.collect():
         assert abs(state[r["customer_id_mask"]]["total_spend"] - r["s"]) < 1e-6
         assert state[r["customer_id_mask"]]["txn_count"] == r["n"]
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark, sf001, tmp_path):
+    raw = spark.read.parquet(os.path.join(sf001, "card_ledger.parquet")).limit(400)
+    raw.repartition(4).write.parquet(str(tmp_path / "src"))
+    sink = str(tmp_path / "sink")
+    run_ledger_ingest(ledger_stream(spark, str(tmp_path / "src"), raw.schema), sink, str(tmp_path / "ckpt"))
+    assert [f for f in os.listdir(sink) if f.startswith("batch_id=")] == ["batch_id=0"]
+    assert _rows(stored_ledger(spark, sink)) == _rows(clean_ledger(spark.read.parquet(str(tmp_path / "src"))))
