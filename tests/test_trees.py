@@ -72,3 +72,11 @@ def test_a_branch_splits_where_the_labels_change():
     feature, cut, child, value, gains = trees.grow(codes, w, np.array([1.0, 1, 5, 5]), 3, 2, np.random.default_rng(0))
     assert (feature[0], cut[0], child.tolist(), value.tolist()) == (0, 1, [1, 1, 2], [3, 1, 5])
     assert gains.tolist() == [16, 0]
+
+
+def test_boosting_takes_a_pass_for_each_level_of_a_tree(spark):
+    df = _rows(spark).persist()
+    df.count()
+    fit = lambda count: lambda: mdl.regressors(ModelConfig(gbt_iter=count))["gradient_boosting"].fit(df)
+    fit(1)()
+    assert _jobs(spark, fit(5)) - _jobs(spark, fit(2)) == 3 * ModelConfig().gbt_depth
