@@ -13,6 +13,9 @@ from ledgerlens.sources.tables import read_table, write_table
 #: Amounts count as equal to a limit within this part of it, as the limit comes from logarithms.
 ROUNDING = 1e-12
 
+#: Scores of categories that one task holds at a time.
+SCORES_A_TASK = 500_000
+
 
 def unusual_amounts(txn: DataFrame, reach: float = 1.5) -> DataFrame:
     """The rows whose amount lies far above the customer's usual ones, with `typical_amount` and `limit_amount`.
@@ -47,17 +50,22 @@ def suggested_categories(txn: DataFrame, top: int = 5, category: str = "merchant
     write_table(used.groupBy(CUSTOMER_KEY).agg(F.array_sort(F.collect_set(category)).alias("habit")), out)
     customers = read_table(txn.sparkSession, out)
     # A habit goes by the smallest of its customers' ids.
-    habits = customers.groupBy("habit").agg(F.min(CUSTOMER_KEY).alias("id"), F.count(F.lit(1)).alias("people"))
+    write_table(customers.groupBy("habit").agg(F.min(CUSTOMER_KEY).alias("id"), F.count(F.lit(1)).alias("people")), out + "_shared")
+    habits = read_table(txn.sparkSession, out + "_shared")
     # Each pair of categories within a habit; summed up in every task before it moves.
     both = habits.select("people", "habit", F.explode("habit").alias("a")).select("people", "a", F.explode("habit").alias("b"))
     write_table(both.groupBy("a", "b").agg(F.sum("people").alias("n")), out + "_pairs")
     both = read_table(txn.sparkSession, out + "_pairs")
     users = lambda side: both.where("a = b").select(F.col("a").alias(side), F.col("n").alias(f"users_{side}"))
-    alike = both.where("a != b").join(users("a"), "a").join(users("b"), "b")
+    alike = both.join(users("a"), "a").join(users("b"), "b")
     alike = alike.select("a", "b", (F.col("n") / F.sqrt(F.col("users_a") * F.col("users_b"))).alias("similarity"))
-    sums = habits.select("id", F.explode("habit").alias("a")).join(alike, "a").groupBy("id", "b").agg(F.sum("similarity").alias("total"))
-    scores = sums.join(habits, "id").where(~F.array_contains("habit", F.col("b")))
-    scores = scores.select("id", "habit", "b", F.round(F.col("total") / F.size("habit"), 6).alias("score")).where("score > 0")
+    # A habit's scores are summed up and ranked in the task that its categories are dealt to; only the best leave it.
+    tasks = 1 + habits.count() * both.where("a = b").count() // SCORES_A_TASK
+    used = habits.select("id", "habit").repartition(tasks, "id").select("id", F.size("habit").alias("size"), F.explode("habit").alias("a"))
+    scores = used.join(F.broadcast(alike), "a").groupBy("id", "b").agg(
+        F.round(F.sum("similarity") / F.max("size"), 6).alias("score"), F.max(F.col("a") == F.col("b")).alias("known")
+    )
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "b"))  # a row per category
-    best = scores.withColumn("suggestion_rank", place).where(F.col("suggestion_rank") <= top)
-    return customers.join(best.drop("id"), "habit").select(CUSTOMER_KEY, "suggestion_rank", F.col("b").alias(category), "score")
+    best = scores.where(~F.col("known") & (F.col("score") > 0)).withColumn("suggestion_rank", place).where(F.col("suggestion_rank") <= top)
+    best = best.groupBy("id").agg(F.collect_list(F.struct("suggestion_rank", F.col("b").alias(category), "score")).alias("best"))
+    return customers.join(habits.join(best, "id").select("habit", "best"), "habit").select(CUSTOMER_KEY, F.inline("best"))

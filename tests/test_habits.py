@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import habits
 from ledgerlens.operators.habits import suggested_categories, unusual_amounts
 from ledgerlens.operators.ranking import keyed_quantiles
 
@@ -38,3 +39,12 @@ def test_suggested_categories(spark):
     found = sorted((r[0], r[1], r[2], r[3]) for r in got.collect())
     b, c = round(2 / (4 * 2) ** 0.5, 6), round(1 / 4**0.5, 6)
     assert found == [(1, 1, "c", round(0.5 / 2, 6)), (2, 1, "c", round(0.5 / 2, 6)), (3, 1, "b", round(2 / 8**0.5 / 2, 6)), (4, 1, "b", b), (4, 2, "c", c)]
+
+
+def test_scores_stay_in_their_task(spark, monkeypatch):
+    monkeypatch.setattr(habits, "SCORES_A_TASK", 50)
+    rows = [(c, f"m{(c * k) % 11}") for c in range(40) for k in range(1, 4)]
+    plan = suggested_categories(spark.createDataFrame(rows, "customer_id_mask long, merchant_category string"))._jdf.queryExecution().executedPlan().toString()
+    # Habits are dealt to tasks once; their scores don't move before the best are chosen.
+    assert sum("Exchange hashpartitioning(id" in line and "REPARTITION_BY_NUM" in line for line in plan.splitlines()) == 1
+    assert sum("Exchange hashpartitioning(id" in line for line in plan.splitlines()) <= 2
