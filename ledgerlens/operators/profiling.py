@@ -59,13 +59,13 @@ def missingness(df: DataFrame) -> DataFrame:
 
 def rows_per_key(df: DataFrame, key: str) -> DataFrame:
     """Median and maximum rows per non-NULL key, and the number of keys."""
-    per = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    med = column_quantiles(per, ["rows"], [0.5])["rows"][0]
-    return per.agg(
-        F.lit(med).cast("double").alias("median_rows"),
-        F.max("rows").cast("bigint").alias("max_rows"),
-        F.count(F.lit(1)).alias("n_customers"),
-    )
+    per = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        med = column_quantiles(per, ["rows"], [0.5])["rows"][0]
+        found = per.agg(F.max("rows"), F.count(F.lit(1))).first()
+    finally:
+        per.unpersist()
+    return df.sparkSession.createDataFrame([(med, *found)], "median_rows double, max_rows bigint, n_customers bigint")
 
 
 def categorical_dictionary(df: DataFrame, cols: Sequence[str], top: int = 5) -> DataFrame:

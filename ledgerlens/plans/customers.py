@@ -17,7 +17,7 @@ _REVIEWED = (CUSTOMER_KEY, "txn_date", "amount", "merchant_group", "merchant_cat
 def unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions far larger than their customer's usual ones, for risk review."""
     out = work_path(spark, "amounts")
-    write_table(cleaned_ledger(spark, data_dir).select(*_REVIEWED), out)
+    write_table(cleaned_ledger(spark, data_dir, columns=_REVIEWED), out)
     return unusual_amounts(read_table(spark, out)).select(*_REVIEWED, "typical_amount", "limit_amount")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import CHURN_NUMERIC, CLTV_NUMERIC, CUSTOMER_KEY, ForecastConfig, ModelConfig, SegmentationConfig
 from ledgerlens.operators import clustering_eval as ce
 from ledgerlens.operators import evaluation as ev
-from ledgerlens.plans.ledger import customer_features_of
+from ledgerlens.plans.ledger import materialized_customers
 from ledgerlens.plans.sqlparts import with_features
 from ledgerlens.sources.tables import read_table, table_path
 
@@ -76,7 +76,7 @@ def compare_clusterings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _kmeans_segments_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
     seg = _t(spark, data_dir, "segment_assignments").where(F.col("method") == "kmeans").select(CUSTOMER_KEY, "segment")
-    return customer_features_of(spark, data_dir).join(seg, CUSTOMER_KEY)
+    return materialized_customers(spark, data_dir).join(seg, CUSTOMER_KEY)
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.cleaning import (
     clean_ledger,
+    distinct_rows_of,
     cleaning_audit,
     dummy_encode,
     dummy_encode_long,
@@ -51,6 +52,17 @@ def test_tokens_equal_after_cleaning_collapse(spark):
     assert clean_ledger(raw).count() == 1
 
 
+def test_jobs_shuffle_only_the_columns_they_need(spark):
+    # Made-up rows; the second and third differ only in which of two columns is NULL.
+    rows = [(1, 5.0, "x", "x"), (1, 5.0, "x", None), (1, 5.0, None, "x"), (1, 5.0, None, "x"), (1, 0.0, None, None), (1, -0.0, None, None), (None, None, None, None)]
+    df = spark.createDataFrame(rows, "customer_id_mask long, amount double, long_text string, other_text string")
+    for columns in (["customer_id_mask", "amount"], ["amount"]):
+        slim = distinct_rows_of(df, columns)
+        plan = slim._jdf.queryExecution().executedPlan().toString()
+        assert slim.columns == columns and sorted(str(r["amount"]).lstrip("-") for r in slim.collect()) == ["0.0", "5.0", "5.0", "5.0", "None"]
+        assert plan.count("Exchange hashpartitioning") == 1 and "long_text" not in plan.split("Exchange hashpartitioning")[0]
+
+
 def test_customer_feature_edge_cases(spark):
     rows = [
         # Customer 1: last row on the cutoff, limits NULL then 5 then 3.
