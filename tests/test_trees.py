@@ -80,3 +80,17 @@ def test_boosting_takes_a_pass_for_each_level_of_a_tree(spark):
     fit = lambda count: lambda: mdl.regressors(ModelConfig(gbt_iter=count))["gradient_boosting"].fit(df)
     fit(1)()
     assert _jobs(spark, fit(5)) - _jobs(spark, fit(2)) == 3 * ModelConfig().gbt_depth
+
+
+def test_a_boosting_pass_replays_only_the_latest_trees(spark, monkeypatch):
+    replayed, histograms = [], trees._rest_histograms
+
+    def counted(rest, recent, *others):
+        replayed.append(len(recent.roots))
+        return histograms(rest, recent, *others)
+
+    monkeypatch.setattr(trees, "_rest_histograms", counted)
+    df = _rows(spark).persist()
+    model = mdl.regressors(ModelConfig(gbt_iter=25))["gradient_boosting"].fit(df)
+    assert len(replayed) == 75 and max(replayed) < 10
+    assert _r2(model, df) > 0.9
