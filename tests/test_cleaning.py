@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import cleaning
 from ledgerlens.operators.cleaning import (
     clean_ledger,
     distinct_rows_of,
@@ -63,6 +64,14 @@ def test_jobs_shuffle_only_the_columns_they_need(spark):
         assert plan.count("Exchange hashpartitioning") == 1 and "long_text" not in plan.split("Exchange hashpartitioning")[0]
 
 
+def test_a_task_takes_no_more_rows_of_a_larger_ledger(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "TASK_ROWS", 50)
+    df = spark.range(1000).selectExpr("id AS customer_id_mask", "id % 7 AS amount", "id AS other")
+    df = df.unionByName(df)
+    slim = distinct_rows_of(df, ["customer_id_mask", "amount"], rows=df.count())
+    assert slim.rdd.getNumPartitions() == 40 and slim.count() == 1000
+
+
 def test_customer_feature_edge_cases(spark):
     rows = [
         # Customer 1: last row on the cutoff, limits NULL then 5 then 3.
