@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerlens.config import CUSTOMER_KEY
-from ledgerlens.operators.cleaning import prepare_ledger_rows
+from ledgerlens.operators.cleaning import prepare_ledger_rows, row_digest
 
 #: Size in bytes of the files that one batch takes.
 BATCH_BYTES = 2**30
@@ -39,7 +39,11 @@ def new_rows(batch: DataFrame, batch_id: int, stored: str) -> DataFrame:
     earlier = batch.sparkSession.read.schema(StructType([*rows.schema, StructField("batch_id", LongType())])).parquet(stored)
     moment = lambda value: F.lit(value).cast(batch.schema["extract_ts"].dataType)
     same_time = F.col("extract_ts").between(moment(first), moment(last))
-    return rows.subtract(earlier.where((F.col("batch_id") < batch_id) & same_time).select(rows.columns))
+    known = earlier.where((F.col("batch_id") < batch_id) & same_time).select(rows.columns)
+    fresh = rows.distinct()
+    # Of the stored rows only digests move, as they may be many times those of the batch.
+    fresh = fresh.select("*", *row_digest(fresh)).join(known.select(*row_digest(known)), ["_first", "_second"], "left_anti")
+    return fresh.select(rows.columns)
 
 
 def run_ledger_ingest(raw: DataFrame, sink: str, checkpoint: str) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.cleaning import clean_ledger
-from ledgerlens.streaming.ledger_stream import latest_activity, ledger_stream, run_customer_activity, run_ledger_ingest, stored_ledger
+from ledgerlens.streaming.ledger_stream import latest_activity, ledger_stream, new_rows, run_customer_activity, run_ledger_ingest, stored_ledger
 
 
 def _rows(df):
@@ -51,3 +51,12 @@ def test_a_backlog_of_small_files_is_one_batch(spark, sf001, tmp_path):
     run_ledger_ingest(ledger_stream(spark, str(tmp_path / "src"), raw.schema), sink, str(tmp_path / "ckpt"))
     assert [f for f in os.listdir(sink) if f.startswith("batch_id=")] == ["batch_id=0"]
     assert _rows(stored_ledger(spark, sink)) == _rows(clean_ledger(spark.read.parquet(str(tmp_path / "src"))))
+
+
+def test_a_later_batch_is_compared_by_digests(spark, sf001, tmp_path):
+    raw = spark.read.parquet(os.path.join(sf001, "card_ledger.parquet")).limit(300).cache()
+    new_rows(raw.limit(200), 0, str(tmp_path)).write.parquet(f"{tmp_path}/batch_id=0")
+    later = new_rows(raw, 1, str(tmp_path))
+    plan = later._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "<=>" not in plan
+    assert _rows(later.unionByName(spark.read.parquet(f"{tmp_path}/batch_id=0"))) == _rows(clean_ledger(raw))
