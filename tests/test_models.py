@@ -136,3 +136,14 @@ def test_all_restarts_of_a_mixture_share_their_passes(spark):
         jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"mixture {n_init}")))
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert jobs[1] <= jobs[0]
+
+
+def test_one_preparation_serves_models_with_and_without_the_last_level(spark):
+    rows = [(float(i % 5), "PCJS"[i % 4], float(i)) for i in range(40)]
+    df = spark.createDataFrame(rows, "age double, relationship string, cltv double")
+    whole = mdl.fit_preparation(df, ["age"], ["relationship"])
+    alone = mdl.fit_preparation(df, ["age"], ["relationship"], drop_last_level=True)
+    derived = whole.without_last_levels()
+    assert derived.feature_names == alone.feature_names == whole.feature_names[:-1]
+    features = lambda p: [r["features"] for r in p.transform(df).collect()]
+    assert features(derived) == features(alone) and len(features(whole)[0]) == 5
