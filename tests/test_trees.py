@@ -85,9 +85,9 @@ def test_boosting_takes_a_pass_for_each_level_of_a_tree(spark):
 def test_a_boosting_pass_replays_only_the_latest_trees(spark, monkeypatch):
     replayed, histograms = [], trees._rest_histograms
 
-    def counted(rest, recent, *others):
+    def counted(summed, recent, *others):
         replayed.append(len(recent.roots))
-        return histograms(rest, recent, *others)
+        return histograms(summed, recent, *others)
 
     monkeypatch.setattr(trees, "_rest_histograms", counted)
     df = _rows(spark).persist()
