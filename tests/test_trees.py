@@ -74,6 +74,20 @@ def test_a_branch_splits_where_the_labels_change():
     assert gains.tolist() == [16, 0]
 
 
+def test_only_trees_with_large_leaves_are_looked_at(monkeypatch):
+    drawn, draw = [], trees._Block.drawn
+    monkeypatch.setattr(trees._Block, "drawn", lambda block, seed, tree: drawn.append(tree) or draw(block, seed, tree))
+    rng = np.random.default_rng(0)
+    block = trees._Block(0, rng.integers(0, 33, (50, 9)).astype(np.uint8), np.ones(50), rng.random(50))
+    forest = trees.Trees.leaves(4)
+    found = trees._large_histograms([block], forest, {2: [2]}, 9, 3, 42)
+    assert drawn == [2] and list(found) == [2]
+    times = draw(block, 42, 2)
+    tried = set(np.flatnonzero(trees._tried_at(2, 9, 3, 42))) | {0}
+    assert len(tried) <= 4
+    assert [h[2].sum() for h in found[2]] == [times.sum() if f in tried else 0 for f in range(9)]
+
+
 def test_boosting_takes_a_pass_for_each_level_of_a_tree(spark):
     df = _rows(spark).persist()
     df.count()
